@@ -45,18 +45,23 @@ def _entry(kind: str, key: Column, name: Column | None = None, team: Column | No
     )
 
 
-def box_score_from_silver(silver: DataFrame, corrected: bool = False) -> DataFrame:
+def box_score_from_silver(silver: DataFrame, corrected: bool = False,
+                          by: list[str] | None = None) -> DataFrame:
     """Box score rows from silver-shaped action rows.
 
     Reference semantics by default: ``tov`` sums the running
     ``turnovertotal`` field and steals and blocks count the row player's own
     actions that name a stealer or blocker. ``corrected=True`` counts
     turnover actions and credits steals and blocks to the defender.
+    ``by`` adds grouping columns in front of the game (for example a load
+    batch), so several independent box scores are computed in one pass.
     """
+    by = list(by or [])
     t = F.coalesce(F.lower("actiontype"), F.lit(""))
     made = F.coalesce(F.lower("shotresult"), F.lit("")) == "made"
     assister = F.coalesce(F.col("assistpersonid"), F.lit(0))
     ev = silver.select(
+        *by,
         "game_id",
         "season",
         "actionnumber",
@@ -95,7 +100,7 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False) -> DataFra
         return F.count(F.when(is_player & cond, an))
 
     tricode = F.col("teamtricode")
-    agg = tagged.groupBy("game_id", "g.kind", "g.k", "g.name", "g.team").agg(
+    agg = tagged.groupBy(*by, "game_id", "g.kind", "g.k", "g.name", "g.team").agg(
         F.sum(F.when(is_player, points_value(tt, mk))).alias("pts"),
         cnt(tt.contains("rebound")).alias("reb"),
         cnt(tt.contains("pt")).alias("fga"),
@@ -119,8 +124,8 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False) -> DataFra
         ).alias("teams"),
     )
 
-    by_person = Window.partitionBy("game_id", "k")
-    by_game = Window.partitionBy("game_id")
+    by_person = Window.partitionBy(*by, "game_id", "k")
+    by_game = Window.partitionBy(*by, "game_id")
 
     def credit(k: str) -> Column:
         return F.coalesce(F.max(F.when(F.col("kind") == k, F.col("credits"))).over(by_person), F.lit(0))
@@ -155,6 +160,7 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False) -> DataFra
         return F.coalesce(F.try_divide(F.col(m), F.col(a)).cast("double"), F.lit(0.0))
 
     out = attached.select(
+        *by,
         "game_id",
         F.col("k").alias("player_id"),
         F.col("name").alias("player_name"),
@@ -170,12 +176,12 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False) -> DataFra
         pct("ftm", "fta").alias("pct_ft"),
         F.lit(0).alias("plus_minus"),
     )
-    return conform_gold(out)
+    return conform_gold(out, keep=by)
 
 
-def conform_gold(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                       for f in schemas.GOLD_BOX_SCORE.fields])
+def conform_gold(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return df.select(*(keep or []), *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                                      for f in schemas.GOLD_BOX_SCORE.fields])
 
 
 def box_score(docs: DataFrame, corrected: bool = False) -> DataFrame:

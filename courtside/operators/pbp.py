@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from courtside import schemas
-from courtside.functions.json import get_ci, lenient_double, lenient_long, lower_keys
+from courtside.functions.json import game_actions, get_ci, lenient_double, lenient_long, lower_keys
 from courtside.functions.time import LEAGUE_TZ, local_wall_clock, utc_instant, utc_wall_clock
 from courtside.sources.bronze import latest_usable_fetch
 
-# Columns that are not read from the action itself.
-_DERIVED = {"game_id", "season", "action_timestamp", "year", "month", "day"}
-
-
 def explode_actions(fetches: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per action of each fetch, keeping ``pos`` (list position).
 
@@ -90,5 +86,17 @@ def clean_pbp(docs: DataFrame, tz: str = LEAGUE_TZ) -> DataFrame:
     return actions_to_silver(explode_actions(latest_usable_fetch(docs)), tz)
 
 
-def actions_to_silver(exploded: DataFrame, tz: str = LEAGUE_TZ) -> DataFrame:
-    return exploded.select(*action_columns(tz))
+def actions_to_silver(exploded: DataFrame, tz: str = LEAGUE_TZ,
+                      keep: list[str] | None = None) -> DataFrame:
+    return exploded.select(*(keep or []), *action_columns(tz))
+
+
+def silver_from_fetches(fetches: DataFrame, tz: str = LEAGUE_TZ,
+                        keep: list[str] | None = None) -> DataFrame:
+    """Silver rows of every given bronze fetch (game_id, season, raw_content).
+
+    Used when the fetches are already chosen (a daily or backfill load) or
+    when every fetch of a batch counts.
+    """
+    with_actions = fetches.withColumn("actions", game_actions(F.col("raw_content")))
+    return actions_to_silver(explode_actions(with_actions, keep), tz, keep)
