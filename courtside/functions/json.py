@@ -77,6 +77,22 @@ def game_actions(raw: Column) -> Column:
     return F.coalesce(fast, slow)
 
 
+def action_count(raw: Column) -> Column:
+    """Number of entries in ``game.actions`` without building the actions.
+
+    Parses each action into a one-field struct, so Jackson skips every other
+    key: far cheaper than :func:`game_actions` when only usability matters.
+    Null when the document is not a JSON object with an actions list.
+    """
+    light = "array<struct<actionNumber:string>>"
+    fast = F.from_json(raw, f"struct<game:struct<actions:{light}>>").getField("game").getField(
+        "actions")
+    top = F.from_json(raw, TEXT_MAP)
+    game = F.from_json(map_get_ci(top, "game"), TEXT_MAP)
+    slow = F.from_json(map_get_ci(game, "actions"), light)
+    return F.size(F.coalesce(fast, slow))
+
+
 def result_set(raw: Column) -> Column:
     """``resultSets[0]`` of a stats document as ``struct<headers, rowSet>``.
 

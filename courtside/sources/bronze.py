@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.json import game_actions
+from courtside.functions.json import action_count, game_actions
 
 
 def with_usability(docs: DataFrame) -> DataFrame:
     """Add ``n_actions`` (null when unusable) and ``usable`` to bronze rows."""
-    n = F.size(game_actions(F.col("raw_content")))
+    n = action_count(F.col("raw_content"))
     return docs.withColumn("n_actions", F.when(n > 0, n)).withColumn(
         "usable", F.col("n_actions").isNotNull()
     )
