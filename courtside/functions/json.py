@@ -31,8 +31,14 @@ def get_ci(values: Column, lowered_keys: Column, name: str) -> Column:
 
 
 def map_get_ci(m: Column, name: str) -> Column:
-    """Case-insensitive lookup of one key in a ``map<string,string>``."""
-    return get_ci(F.map_values(m), lower_keys(m), name.lower())
+    """Case-insensitive lookup of one key in a ``map<string,string>``.
+
+    The map is referenced once, so this never makes an expensive map
+    expression a common subexpression that Spark would evaluate eagerly.
+    """
+    target = name.lower()
+    hits = F.filter(F.map_entries(m), lambda e: F.lower(e.getField("key")) == target)
+    return F.get(hits, 0).getField("value")
 
 
 def lenient_long(text: Column) -> Column:
@@ -77,6 +83,62 @@ def game_actions(raw: Column) -> Column:
     return F.coalesce(fast, slow)
 
 
+# Action keys as the feed spells them (camelCase), in silver column order;
+# silver column names are these lower-cased.
+ACTION_KEYS = [
+    "actionNumber", "orderNumber", "clock", "timeActual", "period", "periodType", "actionType",
+    "subType", "description", "qualifiers", "descriptor", "edited", "isFieldGoal",
+    "isTargetScoreLastPeriod", "x", "y", "xLegacy", "yLegacy", "area", "areaDetail", "side",
+    "shotDistance", "shotResult", "teamId", "teamTricode", "possession", "scoreHome", "scoreAway",
+    "personId", "playerName", "playerNameI", "personIdsFilter", "jumpBallRecoveredName",
+    "jumpBallRecoverdPersonId", "jumpBallWonPlayerName", "jumpBallWonPersonId",
+    "jumpBallLostPlayerName", "jumpBallLostPersonId", "shotActionNumber", "reboundTotal",
+    "reboundDefensiveTotal", "reboundOffensiveTotal", "pointsTotal", "assistPersonId",
+    "assistPlayerNameInitial", "assistTotal", "officialId", "foulPersonalTotal",
+    "foulTechnicalTotal", "foulDrawnPersonId", "foulDrawnPlayerName", "turnoverTotal",
+    "stealPersonId", "stealPlayerName", "blockPersonId", "blockPlayerName",
+]
+ACTION_STRUCT = "struct<" + ",".join(f"`{k}`:string" for k in ACTION_KEYS) + ">"
+
+
+
+def has_variant_keys(actions: Column) -> Column:
+    """True when some action key equals an action key of :data:`ACTION_KEYS`
+    ignoring case but is spelt differently (``personID``, ``TimeActual``)."""
+    keys = F.array_distinct(F.flatten(F.transform(actions, lambda m: F.map_keys(m))))
+    others = F.array_except(keys, F.array(*[F.lit(k) for k in ACTION_KEYS]))
+    # null when ``actions`` is null
+    return F.size(F.array_intersect(F.transform(others, lambda k: F.lower(k)),
+                                    F.array(*[F.lit(k.lower()) for k in ACTION_KEYS]))) > 0
+
+
+def action_structs(raw: Column) -> Column:
+    """``game.actions`` as ``array<struct<...>>`` of JSON texts, one field
+    per action key (:data:`ACTION_KEYS`), matching keys without regard to case.
+
+    Documents whose action keys are all spelt as the feed spells them are
+    parsed straight into the struct (Jackson matches fields by name and
+    skips extra keys). A document with a differently-cased action key, or a
+    differently-cased ``game``/``actions``, is read through the
+    case-insensitive map route instead. Null when the document is unusable.
+    """
+    exact = F.from_json(raw, f"struct<game:struct<actions:array<{ACTION_STRUCT}>>>").getField(
+        "game").getField("actions")
+    plain = F.from_json(raw, "struct<game:struct<actions:array<map<string,string>>>>").getField(
+        "game").getField("actions")
+    spelt_as_feed = F.coalesce(~has_variant_keys(plain), F.lit(False))
+
+    # Lower-case each action's keys once, then look every field up by position.
+    pairs = F.transform(game_actions(raw), lambda m: F.struct(
+        lower_keys(m).alias("k"), F.map_values(m).alias("v")))
+
+    def by_name(p: Column) -> Column:
+        keys, vals = p.getField("k"), p.getField("v")
+        return F.struct(*[get_ci(vals, keys, k.lower()).alias(k) for k in ACTION_KEYS])
+
+    return F.when(spelt_as_feed, exact).otherwise(F.transform(pairs, by_name))
+
+
 def action_count(raw: Column) -> Column:
     """Number of entries in ``game.actions`` without building the actions.
 

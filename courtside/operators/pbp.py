@@ -15,29 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from courtside import schemas
-from courtside.functions.json import game_actions, get_ci, lenient_double, lenient_long, lower_keys
+from courtside.functions.json import ACTION_KEYS, action_structs, lenient_double, lenient_long
 from courtside.functions.time import LEAGUE_TZ, local_wall_clock, utc_instant, utc_wall_clock
 from courtside.sources.bronze import latest_usable_fetch
 
+_CANONICAL = {k.lower(): k for k in ACTION_KEYS}
+
+
 def explode_actions(fetches: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per action of each fetch, keeping ``pos`` (list position).
 
-    Output: game_id, season, pos, plus ``keys``/``vals`` (lower-cased keys
-    and their JSON texts) and any ``extra`` columns of the fetch.
+    ``fetches.actions`` is the struct array of
+    :func:`courtside.functions.json.action_structs`. Output: game_id,
+    season, pos, ``a`` (the action struct) and any ``extra`` columns.
     """
     keep = ["game_id", "season"] + (extra or [])
-    rows = fetches.select(*keep, F.posexplode("actions").alias("pos", "action"))
-    return rows.select(
-        *keep,
-        "pos",
-        lower_keys(F.col("action")).alias("keys"),
-        F.map_values("action").alias("vals"),
-    )
+    return fetches.select(*keep, F.posexplode("actions").alias("pos", "a"))
 
 
 def field(name: str) -> Column:
-    """Raw JSON text of one action field (case-insensitive)."""
-    return get_ci(F.col("vals"), F.col("keys"), name.lower())
+    """JSON text of one action field of an exploded row (key case ignored)."""
+    return F.col("a").getField(_CANONICAL[name.lower()])
 
 
 def typed_field(name: str, dtype) -> Column:
@@ -98,5 +96,5 @@ def silver_from_fetches(fetches: DataFrame, tz: str = LEAGUE_TZ,
     Used when the fetches are already chosen (a daily or backfill load) or
     when every fetch of a batch counts.
     """
-    with_actions = fetches.withColumn("actions", game_actions(F.col("raw_content")))
+    with_actions = fetches.withColumn("actions", action_structs(F.col("raw_content")))
     return actions_to_silver(explode_actions(with_actions, keep), tz, keep)

@@ -21,13 +21,13 @@ from courtside.sources.bronze import latest_usable_fetch
 def game_timeline(docs: DataFrame) -> DataFrame:
     """Actions in game order with seconds left and elapsed in the period.
 
-    Order: period ascending (missing is 1), seconds left descending (an
-    absent clock counts as a full period), action number ascending (missing
+    Order: period ascending (missing is 1), seconds left descending (a
+    missing clock counts as a full period), action number ascending (missing
     is 0), then position in the document.
     """
     acts = explode_actions(latest_usable_fetch(docs))
     clock = field("clock")
-    clock_present = F.array_position(F.col("keys"), "clock") > 0
+    clock_present = clock.isNotNull()
     left = clock_seconds(clock)
     period = F.coalesce(lenient_long(field("period")), F.lit(1).cast("bigint"))
     number = lenient_long(field("actionnumber"))

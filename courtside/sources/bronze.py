@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.json import action_count, game_actions
+from courtside.functions.json import action_count, action_structs
 
 
 def with_usability(docs: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def latest_game_documents(docs: DataFrame) -> DataFrame:
 def latest_usable_fetch(docs: DataFrame) -> DataFrame:
     """The latest usable fetch of every game, with its parsed action list.
 
-    Columns: game_id, season, ingested_at, raw_content, actions
-    (``array<map<string,string>>``). Games without a usable fetch are absent.
+    Columns: game_id, season, ingested_at, raw_content, actions (one struct
+    of JSON texts per action). Games without a usable fetch are absent.
     """
     rated = with_usability(docs.select("game_id", "season", "raw_content", "ingested_at")).where(
         "usable"
@@ -74,12 +74,12 @@ def latest_usable_fetch(docs: DataFrame) -> DataFrame:
         F.col("best.season").alias("season"),
         F.col("best.ingested_at").alias("ingested_at"),
         F.col("best.raw_content").alias("raw_content"),
-    ).withColumn("actions", game_actions(F.col("raw_content")))
+    ).withColumn("actions", action_structs(F.col("raw_content")))
 
 
 def usable_fetches(docs: DataFrame) -> DataFrame:
     """Every usable fetch (repeats included) with its parsed action list."""
     return docs.select(
         "game_id", "season", "raw_content", "ingested_at",
-        game_actions(F.col("raw_content")).alias("actions"),
+        action_structs(F.col("raw_content")).alias("actions"),
     ).where(F.size("actions") > 0)
