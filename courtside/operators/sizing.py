@@ -24,3 +24,19 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    tasks than cores (a no-op for streams and for large inputs).
+
+    JSON payloads compress well, so a small file can hold many documents;
+    parsing, not reading, is then the cost, and it should use every core. A
+    scan of large data already has more tasks than cores and is left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

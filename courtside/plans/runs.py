@@ -22,6 +22,7 @@ from courtside.functions.text import fact_sheet
 from courtside.operators import dimensions, live, quality, serving, timeline
 from courtside.operators.box_score import box_score as _box_score
 from courtside.operators.pbp import clean_pbp
+from courtside.operators.sizing import spread
 from courtside.plans import jobs
 from courtside.session import new_run_dir
 from courtside.sinks import lake as lk
@@ -153,7 +154,7 @@ def decode_live(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_live_batch(spark: SparkSession, root: str) -> DataFrame:
-    decoded = live.decode_live(tables.live_messages(spark, root))
+    decoded = live.decode_live(spread(tables.live_messages(spark, root)))
     return live.enrich_live(decoded, live.team_lookup(tables.boxscore_docs(spark, root)))
 
 

@@ -146,21 +146,25 @@ def _partition_dir(root: str, partition_cols: list[str], vals: tuple) -> str:
     return os.path.join(root, *parts)
 
 
-def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None) -> int:
+def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
+                  staged: bool = False) -> int:
     """Replace every stored row of ``incoming``'s keys with ``incoming``'s rows.
 
     ``combine(old_rows, new_rows)`` may override how the touched partitions'
     stored rows (already stripped of nothing) and the new rows merge; by
     default stored rows of the incoming keys are dropped and new rows added.
     Returns the number of touched partitions (0 when ``incoming`` is empty,
-    which writes nothing).
+    which writes nothing). Pass ``staged=True`` when ``incoming`` already
+    reads a durable copy (a staged Parquet folder), to skip staging it again.
     """
     spark = incoming.sparkSession
     schema, partition_cols, key_cols = TABLES[table]
     path = table_path(lake, table)
     staging = _staging_dir(lake)
     try:
-        new_rows = stage(conform(incoming, schema), os.path.join(staging, "incoming"))
+        new_rows = conform(incoming, schema)
+        if not staged:
+            new_rows = stage(new_rows, os.path.join(staging, "incoming"))
         if new_rows.isEmpty():
             return 0
         if not exists(spark, path):

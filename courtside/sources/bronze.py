@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.json import action_count, action_structs
+from courtside.operators.sizing import spread
 
 
 def with_usability(docs: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def latest_game_documents(docs: DataFrame) -> DataFrame:
 
     Columns: game_id, fetches, unusable, latest_ingested_at, actions, season.
     """
-    rated = with_usability(docs.select("game_id", "season", "raw_content", "ingested_at"))
+    rated = with_usability(spread(docs.select("game_id", "season", "raw_content", "ingested_at")))
     order = F.struct("ingested_at", "raw_content")
     best = F.max_by(
         F.struct("ingested_at", "n_actions", "season"),
@@ -61,9 +62,8 @@ def latest_usable_fetch(docs: DataFrame) -> DataFrame:
     Columns: game_id, season, ingested_at, raw_content, actions (one struct
     of JSON texts per action). Games without a usable fetch are absent.
     """
-    rated = with_usability(docs.select("game_id", "season", "raw_content", "ingested_at")).where(
-        "usable"
-    )
+    rated = with_usability(
+        spread(docs.select("game_id", "season", "raw_content", "ingested_at"))).where("usable")
     best = F.max_by(
         F.struct("season", "ingested_at", "raw_content"),
         F.struct("ingested_at", "raw_content"),
@@ -79,7 +79,7 @@ def latest_usable_fetch(docs: DataFrame) -> DataFrame:
 
 def usable_fetches(docs: DataFrame) -> DataFrame:
     """Every usable fetch (repeats included) with its parsed action list."""
-    return docs.select(
+    return spread(docs).select(
         "game_id", "season", "raw_content", "ingested_at",
         action_structs(F.col("raw_content")).alias("actions"),
     ).where(F.size("actions") > 0)
