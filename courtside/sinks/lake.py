@@ -147,7 +147,7 @@ def _partition_dir(root: str, partition_cols: list[str], vals: tuple) -> str:
 
 
 def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
-                  staged: bool = False) -> int:
+                  staged: bool = False, rows: int | None = None) -> int:
     """Replace every stored row of ``incoming``'s keys with ``incoming``'s rows.
 
     ``combine(old_rows, new_rows)`` may override how the touched partitions'
@@ -155,7 +155,8 @@ def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
     default stored rows of the incoming keys are dropped and new rows added.
     Returns the number of touched partitions (0 when ``incoming`` is empty,
     which writes nothing). Pass ``staged=True`` when ``incoming`` already
-    reads a durable copy (a staged Parquet folder), to skip staging it again.
+    reads a durable copy (a staged Parquet folder), to skip staging it again,
+    and ``rows`` when its row count is already known.
     """
     spark = incoming.sparkSession
     schema, partition_cols, key_cols = TABLES[table]
@@ -165,7 +166,7 @@ def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
         new_rows = conform(incoming, schema)
         if not staged:
             new_rows = stage(new_rows, os.path.join(staging, "incoming"))
-        if new_rows.isEmpty():
+        if (rows == 0) if rows is not None else new_rows.isEmpty():
             return 0
         if not exists(spark, path):
             (new_rows.write.mode("overwrite").partitionBy(*partition_cols)

@@ -78,8 +78,7 @@ def latest_usable_fetch(docs: DataFrame) -> DataFrame:
 
 
 def usable_fetches(docs: DataFrame) -> DataFrame:
-    """Every usable fetch (repeats included) with its parsed action list."""
-    return spread(docs).select(
-        "game_id", "season", "raw_content", "ingested_at",
-        action_structs(F.col("raw_content")).alias("actions"),
-    ).where(F.size("actions") > 0)
+    """Every usable fetch (repeats included): game_id, season, raw_content,
+    ingested_at. Usability uses the light parse; callers parse actions once."""
+    return with_usability(spread(docs.select("game_id", "season", "raw_content", "ingested_at"))) \
+        .where("usable").drop("usable", "n_actions")

@@ -117,7 +117,7 @@ def test_day_by_day_upserts_equal_sequential_loads(spark, tmp_path):
     lake = str(tmp_path / "lake")
     for day in ["2024-02-02", "2024-02-09"]:
         batch = docs.where(F.to_date("ingested_at") == F.lit(day))
-        rows = box_score_from_silver(silver_from_fetches(usable_fetches(batch).drop("actions")))
+        rows = box_score_from_silver(silver_from_fetches(usable_fetches(batch)))
         jobs.upsert_box_scores(rows, lake)
     seq = {(r["game_id"], r["player_id"]): r["pts"] for r in rows_of(
         lk.read_lake_table(spark, lake, lk.GOLD_BOX_SCORE))}
