@@ -169,8 +169,8 @@ def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
         if (rows == 0) if rows is not None else new_rows.isEmpty():
             return 0
         if not exists(spark, path):
-            (new_rows.write.mode("overwrite").partitionBy(*partition_cols)
-             .parquet(path))
+            (new_rows.repartition(*partition_cols).write.mode("overwrite")
+             .partitionBy(*partition_cols).parquet(path))
             return new_rows.select(*partition_cols).distinct().count()
 
         stored = read_lake_table(spark, lake, table)

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside import schemas
 from courtside.operators import live
 from courtside.operators.sizing import bounded_broadcast
+from courtside.session import work_root
 
 RAW_ARCHIVE_SCHEMA = schemas._ddl(
     "key string, value string, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -73,7 +74,9 @@ def read_live(spark: SparkSession, source: LiveSource) -> DataFrame:
 
 def materialised_lookup(lookup: DataFrame) -> DataFrame:
     """Checkpoint the team lookup (so every micro-batch reads the same rows
-    without recomputing it) and broadcast it when its measured size allows."""
+    without recomputing it) and broadcast it when its measured size allows.
+    The checkpoint goes to the session's shared checkpoint folder."""
+    work_root(lookup.sparkSession)
     return bounded_broadcast(lookup.checkpoint(eager=True))
 
 
