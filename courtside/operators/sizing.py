@@ -30,6 +30,9 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer
     tasks than cores (a no-op for streams and for large inputs).
 
+    Call it on a plain table scan: counting the partitions of a plan that
+    already holds a shuffle would run that shuffle.
+
     JSON payloads compress well, so a small file can hold many documents;
     parsing, not reading, is then the cost, and it should use every core. A
     scan of large data already has more tasks than cores and is left alone.

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.json import action_count, action_structs
-from courtside.operators.sizing import spread
 
 
 def with_usability(docs: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def latest_game_documents(docs: DataFrame) -> DataFrame:
 
     Columns: game_id, fetches, unusable, latest_ingested_at, actions, season.
     """
-    rated = with_usability(spread(docs.select("game_id", "season", "raw_content", "ingested_at")))
+    rated = with_usability(docs.select("game_id", "season", "raw_content", "ingested_at"))
     order = F.struct("ingested_at", "raw_content")
     best = F.max_by(
         F.struct("ingested_at", "n_actions", "season"),
@@ -63,7 +62,7 @@ def latest_usable_fetch(docs: DataFrame) -> DataFrame:
     of JSON texts per action). Games without a usable fetch are absent.
     """
     rated = with_usability(
-        spread(docs.select("game_id", "season", "raw_content", "ingested_at"))).where("usable")
+        docs.select("game_id", "season", "raw_content", "ingested_at")).where("usable")
     best = F.max_by(
         F.struct("season", "ingested_at", "raw_content"),
         F.struct("ingested_at", "raw_content"),
@@ -80,5 +79,5 @@ def latest_usable_fetch(docs: DataFrame) -> DataFrame:
 def usable_fetches(docs: DataFrame) -> DataFrame:
     """Every usable fetch (repeats included): game_id, season, raw_content,
     ingested_at. Usability uses the light parse; callers parse actions once."""
-    return with_usability(spread(docs.select("game_id", "season", "raw_content", "ingested_at"))) \
+    return with_usability(docs.select("game_id", "season", "raw_content", "ingested_at")) \
         .where("usable").drop("usable", "n_actions")

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside import schemas
+from courtside.operators.sizing import spread
 
 _SCHEMAS = {
     "pbp_docs": schemas.PBP_DOCS,
@@ -38,7 +39,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def pbp_docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "pbp_docs")
+    """Play-by-play fetches, spread over the cores when the files are few
+    (each row is a whole game document, so parsing dominates)."""
+    return spread(read_table(spark, root, "pbp_docs"))
 
 
 def boxscore_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -62,4 +65,5 @@ def game_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "live_messages")
+    """The live topic as a table, spread over the cores when the files are few."""
+    return spread(read_table(spark, root, "live_messages"))
