@@ -4,7 +4,7 @@
 WITH acts AS (SELECT * FROM latest_actions),
 game_facts AS (
   SELECT game_id,
-         arg_min(local_day, (an, local_day)) FILTER (WHERE an IS NOT NULL) AS game_date,
+         first(local_day ORDER BY an, local_day NULLS FIRST) FILTER (WHERE an IS NOT NULL) AS game_date,
          any_value(season) AS season,
          list_sort(list_distinct(list(teamtricode) FILTER (WHERE teamtricode <> ''))) AS teams
   FROM acts GROUP BY game_id

@@ -3,9 +3,9 @@
 -- (game_date, team, opponent), newest first.
 WITH firsts AS (
   SELECT game_id,
-         arg_min(game_date, (game_date, team, opponent)) AS game_date,
-         arg_min(team, (game_date, team, opponent)) AS team,
-         arg_min(opponent, (game_date, team, opponent)) AS opponent
+         first(game_date ORDER BY game_date NULLS FIRST, team NULLS FIRST, opponent NULLS FIRST) AS game_date,
+         first(team ORDER BY game_date NULLS FIRST, team NULLS FIRST, opponent NULLS FIRST) AS team,
+         first(opponent ORDER BY game_date NULLS FIRST, team NULLS FIRST, opponent NULLS FIRST) AS opponent
   FROM served_season GROUP BY game_id
 )
 SELECT game_id, game_date,

@@ -4,7 +4,7 @@
 -- as a full 720-second period), action number ascending (missing is 0), then
 -- list position.
 WITH latest AS (
-  SELECT game_id, arg_max(actions, (ingested_at, raw_content)) AS actions
+  SELECT game_id, first(actions ORDER BY ingested_at DESC, raw_content DESC) AS actions
   FROM fetch_usability WHERE usable GROUP BY game_id
 ),
 elements AS (

@@ -4,8 +4,8 @@
 -- score check read. Keys match ignoring case (first spelling wins); numbers
 -- may arrive as text.
 WITH latest AS (
-  SELECT game_id, arg_max(season, (ingested_at, raw_content)) AS season,
-         arg_max(actions, (ingested_at, raw_content)) AS actions
+  SELECT game_id, first(season ORDER BY ingested_at DESC, raw_content DESC) AS season,
+         first(actions ORDER BY ingested_at DESC, raw_content DESC) AS actions
   FROM fetch_usability WHERE usable GROUP BY game_id
 ),
 elements AS (
@@ -20,19 +20,19 @@ keyed AS (
 ),
 fields AS (
   SELECT game_id, season, pos,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'actionnumber') AS actionnumber,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'personid') AS personid,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'playername') AS playername,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'teamtricode') AS teamtricode,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'actiontype') AS actiontype,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'shotresult') AS shotresult,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'turnovertotal') AS turnovertotal,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'stealpersonid') AS stealpersonid,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'blockpersonid') AS blockpersonid,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'assistpersonid') AS assistpersonid,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'timeactual') AS timeactual,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'scorehome') AS scorehome,
-         arg_min(v, key_pos) FILTER (WHERE lower(k) = 'scoreaway') AS scoreaway
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'actionnumber') AS actionnumber,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'personid') AS personid,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'playername') AS playername,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'teamtricode') AS teamtricode,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'actiontype') AS actiontype,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'shotresult') AS shotresult,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'turnovertotal') AS turnovertotal,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'stealpersonid') AS stealpersonid,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'blockpersonid') AS blockpersonid,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'assistpersonid') AS assistpersonid,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'timeactual') AS timeactual,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'scorehome') AS scorehome,
+         first(v ORDER BY key_pos) FILTER (WHERE lower(k) = 'scoreaway') AS scoreaway
   FROM (SELECT *, json_extract_string(a, k) AS v FROM keyed)
   GROUP BY game_id, season, pos
 ),

@@ -6,7 +6,7 @@ SELECT game_id,
        count(*) AS fetches,
        count(*) FILTER (WHERE NOT usable) AS unusable,
        max(ingested_at) FILTER (WHERE usable) AS latest_ingested_at,
-       arg_max(json_array_length(actions), (ingested_at, raw_content)) FILTER (WHERE usable) AS actions,
-       arg_max(season, (ingested_at, raw_content)) FILTER (WHERE usable) AS season
+       first(json_array_length(actions) ORDER BY ingested_at DESC, raw_content DESC) FILTER (WHERE usable) AS actions,
+       first(season ORDER BY ingested_at DESC, raw_content DESC) FILTER (WHERE usable) AS season
 FROM fetch_usability
 GROUP BY game_id

@@ -7,7 +7,7 @@ SELECT b.game_id, b.box_points, f.feed_points,
 FROM (SELECT game_id, sum(pts) AS box_points FROM box_score GROUP BY game_id) b
 LEFT JOIN (
   SELECT game_id,
-         arg_max(score_home + score_away, (an, pos))
+         first(score_home + score_away ORDER BY an DESC, pos DESC)
            FILTER (WHERE an IS NOT NULL AND score_home IS NOT NULL AND score_away IS NOT NULL)
            AS feed_points
   FROM latest_actions GROUP BY game_id
