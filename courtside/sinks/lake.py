@@ -27,6 +27,11 @@ dynamic partition overwrite cannot do that, so :func:`replace_keyed`:
    touched partitions from staging with dynamic partition overwrite;
    partitions left with no rows are overwritten with an empty file.
 
+Rows are clustered by partition with a ``rebalance`` hint rather than a hash
+repartition: adaptive execution splits a partition value that holds a large
+share of the rows (a busy date, a big season) over several tasks and merges
+small ones, so no single task writes a hot partition alone.
+
 Staging cuts the lineage between the read and the overwrite of the same
 table. Parquet offers no transaction: a replace is single-writer and not
 atomic across partitions; callers run one writer per table.
@@ -169,7 +174,7 @@ def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
         if (rows == 0) if rows is not None else new_rows.isEmpty():
             return 0
         if not exists(spark, path):
-            (new_rows.repartition(*partition_cols).write.mode("overwrite")
+            (new_rows.hint("rebalance", *partition_cols).write.mode("overwrite")
              .partitionBy(*partition_cols).parquet(path))
             return new_rows.select(*partition_cols).distinct().count()
 
@@ -187,7 +192,7 @@ def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
             merged = old.join(keys, key_cols, "left_anti").unionByName(new_rows)
         else:
             merged = combine(old, new_rows)
-        merged = stage(conform(merged, schema).repartition(*partition_cols),
+        merged = stage(conform(merged, schema).hint("rebalance", *partition_cols),
                        os.path.join(staging, "merged"))
         filled = {tuple(r[c] for c in partition_cols)
                   for r in merged.select(*partition_cols).distinct().collect()}
