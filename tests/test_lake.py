@@ -113,7 +113,7 @@ def test_day_by_day_upserts_equal_sequential_loads(spark, tmp_path):
         ("g1", "2023-24", _doc("g1", "2024-02-01", 3), "2024-02-09 10:00:00"),
     ])
     final = {(r["game_id"], r["player_id"]): r["pts"] for r in rows_of(jobs.box_score_batches_final(docs))}
-    # Sequential reference: each day's fetches (all of them) replace that day's games.
+    # Expected by loading one day at a time: each day's fetches (all of them) replace that day's games.
     lake = str(tmp_path / "lake")
     for day in ["2024-02-02", "2024-02-09"]:
         batch = docs.where(F.to_date("ingested_at") == F.lit(day))
