@@ -118,10 +118,11 @@ def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: s
     """
     known = labelled.select(F.col(quoted(key)).alias("key"), F.col(quoted(lang)).cast("string").alias("lang"),
                             F.col(quoted(text)).alias("text")).where("lang is not null")
-    counts = known.groupBy("lang").count()
-    # Languages are few; Spark joins them by hash or broadcast as their size allows.
-    share = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) * F.col("count") < F.lit(rows * 1_000_000)
-    sample = known.join(counts, "lang").where(share).select("lang", "text")
+    # As many rows as languages, which the model holds in memory anyway.
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().toLocalIterator()}
+    share = F.try_element_at(F.create_map(*(F.lit(x) for n, c in counts.items() for x in (n, rows / c))), F.col("lang"))
+    drawn = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
+    sample = known.where(drawn < share if counts else F.lit(False)).select("lang", "text")
 
     def count(batches):
         for batch in batches:
