@@ -41,13 +41,19 @@ def map_get_ci(m: Column, name: str) -> Column:
     return F.get(hits, 0).getField("value")
 
 
+def number_text(text: Column) -> Column:
+    """Trimmed text of a decimal number, else null: a cast alone also takes ``7f`` and ``25D``."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t)
+
+
 def lenient_long(text: Column) -> Column:
     """Integer from JSON text: ``"4"`` and ``4`` give 4, ``25.0`` gives 25,
     ``true``/``false`` give 1/0, anything else gives null."""
-    t = F.trim(text)
+    t, number = F.trim(text), number_text(text)
     return F.coalesce(
-        t.try_cast("bigint"),
-        t.try_cast("double").try_cast("bigint"),
+        number.try_cast("bigint"),
+        number.try_cast("double").try_cast("bigint"),
         F.when(F.lower(t) == "true", F.lit(1).cast("bigint")).when(
             F.lower(t) == "false", F.lit(0).cast("bigint")
         ),
@@ -58,7 +64,7 @@ def lenient_double(text: Column) -> Column:
     """Floating value from JSON text; booleans give 1.0/0.0, junk gives null."""
     t = F.trim(text)
     return F.coalesce(
-        t.try_cast("double"),
+        number_text(text).try_cast("double"),
         F.when(F.lower(t) == "true", F.lit(1.0)).when(F.lower(t) == "false", F.lit(0.0)),
     )
 
@@ -136,23 +142,34 @@ def action_structs(raw: Column) -> Column:
         keys, vals = p.getField("k"), p.getField("v")
         return F.struct(*[get_ci(vals, keys, k.lower()).alias(k) for k in ACTION_KEYS])
 
-    return F.when(spelt_as_feed, exact).otherwise(F.transform(pairs, by_name))
+    # One entry that is no object voids the parses above: then the entries are read one by one.
+    objects = F.filter(action_texts(raw), lambda a: a.startswith("{"))
+    single = F.transform(F.transform(objects, lambda a: F.from_json(a, TEXT_MAP)), lambda m: F.struct(
+        lower_keys(m).alias("k"), F.map_values(m).alias("v")))
+    return F.when(spelt_as_feed, exact).otherwise(
+        F.coalesce(F.transform(pairs, by_name), F.transform(single, by_name)))
+
+
+def one_value(raw: Column, kind: str) -> Column:
+    """The JSON value of a text as ``kind``, null if anything stands after it."""
+    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+
+
+def action_texts(raw: Column) -> Column:
+    """JSON text of each entry of ``game.actions``, whatever the entry is."""
+    fast = one_value(raw, "struct<game:struct<actions:array<string>>>").getField("game").getField("actions")
+    game = F.from_json(map_get_ci(one_value(raw, TEXT_MAP), "game"), TEXT_MAP)
+    return F.coalesce(fast, F.from_json(map_get_ci(game, "actions"), "array<string>"))
 
 
 def action_count(raw: Column) -> Column:
-    """Number of entries in ``game.actions`` without building the actions.
+    """Number of entries in ``game.actions``, without building the actions.
 
-    Parses each action into a one-field struct, so Jackson skips every other
-    key: far cheaper than :func:`game_actions` when only usability matters.
-    Null when the document is not a JSON object with an actions list.
+    Null when the document is not a JSON object with an actions list, or when
+    text follows the object.
     """
-    light = "array<struct<actionNumber:string>>"
-    fast = F.from_json(raw, f"struct<game:struct<actions:{light}>>").getField("game").getField(
-        "actions")
-    top = F.from_json(raw, TEXT_MAP)
-    game = F.from_json(map_get_ci(top, "game"), TEXT_MAP)
-    slow = F.from_json(map_get_ci(game, "actions"), light)
-    return F.size(F.coalesce(fast, slow))
+    return F.size(action_texts(raw))
 
 
 def result_set(raw: Column) -> Column:

@@ -23,103 +23,54 @@ def first_given(*cols: Column) -> Column:
     return F.coalesce(*[F.when(truthy(c), c) for c in cols])
 
 
-# Fact-sheet wording, in the order the lines appear (Spanish, as read by the
-# commentary model): title, header labels, defaults, and per-type lines.
-SHEET_TITLE = "FICHA TÉCNICA DE ACCIÓN:"
-LABEL_TYPE = "- TIPO: "
-LABEL_PLAYER = "- PROTAGONISTA: "
-LABEL_CONTEXT_PERIOD = "- CONTEXTO: Cuarto "
-LABEL_CONTEXT_CLOCK = " | Reloj: "
-LABEL_CONTEXT_SCORE = " | Marcador: "
-DEFAULT_SUBTYPE = "acción"
-DEFAULT_PLAYER = "Jugador"
-DEFAULT_VALUE = "N/A"
-LABEL_RESULT = "- RESULTADO: "
-LABEL_SHOT_POINTS = "- PUNTOS EN LA ACCIÓN: +"
-LABEL_PLAYER_POINTS = "- PUNTOS TOTALES JUGADOR: "
-LABEL_DISTANCE = "- DISTANCIA: "
-UNIT_DISTANCE = " pies"
-LABEL_ASSIST = "- ASISTENCIA DE: "
-LABEL_ASSIST_TOTAL = " (Total: "
-LABEL_ATTEMPT = "- INTENTO: "
-LABEL_REBOUND_KIND = "- CLASE: "
-LABEL_REBOUND_TOTAL = "- TOTAL REBOTES JUGADOR: "
-LABEL_JUMP_WON = "- GANADOR: "
-LABEL_JUMP_LOST = "- PERDEDOR: "
-LABEL_JUMP_RECOVERED = "- RECUPERADO POR: "
-LABEL_DEFENDER = "- DEFENSOR: "
-LABEL_ON = "- SOBRE: "
-LABEL_FOULER = "- INFRACTOR: "
-LABEL_FOULED = "- RECIBE FALTA: "
-LABEL_FOULS = "- FALTAS TOTALES: "
-LABEL_CAUSE = "- CAUSA: "
-LABEL_TURNOVERS = "- PÉRDIDAS TOTALES JUGADOR: "
+# Kinds of action that fact sheets treat alike.
+SHOTS, FREE_THROWS = ("2pt", "3pt", "shot"), ("freethrow",)
+# What a fact sheet adds for each kind of action: a Spanish name and the action's field.
+FACTS = {
+    SHOTS: {"Puntos del jugador": "pointsTotal", "Pies hasta el aro": "shotDistance",
+            "Asiste": "assistPlayerNameInitial", "Asistencias del pasador": "assistTotal"},
+    FREE_THROWS: {"Puntos del jugador": "pointsTotal"},
+    ("rebound",): {"Rebotes del jugador": "reboundTotal"},
+    ("jumpball",): {"Gana el salto": "jumpBallWonPlayerName", "Pierde el salto": "jumpBallLostPlayerName",
+                    "Se queda el balón": "jumpBallRecoveredName"},
+    ("block",): {"Tapona": "blockPlayerName"},
+    ("steal",): {"Roba": "stealPlayerName"},
+    ("foul",): {"Faltas del jugador": "foulPersonalTotal", "Sufre la falta": "foulDrawnPlayerName"},
+    ("turnover",): {"Pérdidas del jugador": "turnoverTotal"},
+}
+# Beginnings of the lines that name the kind of action and who acted.
+ACTION_LINE, PLAYER_LINE = "Jugada: ", "Jugador: "
 
 
 def fact_sheet(get) -> Column:
-    """Multi-line fact sheet of one action for the commentary model.
+    """Spanish facts about one action, a line each, for a text generator.
 
     ``get(name)`` returns the action's JSON text for ``name`` (null when
-    absent or JSON null). A header names the action, player, period, raw
-    clock and score; shots, free throws, rebounds, jump balls, blocks and
-    steals, fouls and turnovers add their own lines. Missing values print
-    their default; a zero or missing shot distance is left out.
+    absent or JSON null). The first lines tell when it happened, the score,
+    the kind of action and the player with the team; :data:`FACTS` names what
+    follows. Facts that the action doesn't carry are left out, and so are
+    zero distances.
     """
-    def dflt(name: str, default: str = DEFAULT_VALUE) -> Column:
-        return F.coalesce(get(name), F.lit(default))
+    def line(label: str, *values: Column) -> Column:
+        return F.concat(F.lit(label), *values)
+
+    def given(name: str) -> Column:
+        return F.when(truthy(get(name)), get(name))
 
     kind = F.lower(F.coalesce(get("actionType"), F.lit("")))
-    sub_raw = get("subType")
-    sub = F.when(truthy(sub_raw), F.lower(sub_raw)).otherwise(F.lit(DEFAULT_SUBTYPE))
-    player = dflt("playerName", DEFAULT_PLAYER)
     home = F.coalesce(first_given(get("scoreHome"), get("homeScore")), F.lit("0"))
     away = F.coalesce(first_given(get("scoreAway"), get("awayScore")), F.lit("0"))
-    result = F.upper(F.coalesce(get("shotResult"), F.lit("")))
-    made = result == "MADE"
-    distance = get("shotDistance")
-    distance_given = truthy(distance) & F.coalesce(distance.try_cast("double") != 0, F.lit(True))
-    assist_by = get("assistPlayerNameInitial")
-
-    header = [
-        F.lit(SHEET_TITLE),
-        F.concat(F.lit(LABEL_TYPE), F.upper(kind), F.lit(" ("), sub, F.lit(")")),
-        F.concat(F.lit(LABEL_PLAYER), player, F.lit(" ("), dflt("teamTricode"), F.lit(")")),
-        F.concat(F.lit(LABEL_CONTEXT_PERIOD), dflt("period", "1"), F.lit(LABEL_CONTEXT_CLOCK),
-                 dflt("clock", "00:00"), F.lit(LABEL_CONTEXT_SCORE), home, F.lit("-"), away),
-    ]
-    is_shot = kind.isin("2pt", "3pt", "shot")
-    is_ft = kind == "freethrow"
-    is_reb = kind == "rebound"
-    is_jump = kind == "jumpball"
-    is_def = kind.isin("block", "steal")
-    is_foul = kind == "foul"
-    is_tov = kind == "turnover"
-    defender = F.when(kind == "block", get("blockPlayerName")).otherwise(get("stealPlayerName"))
-
-    lines = header + [
-        F.when(is_shot, F.concat(F.lit(LABEL_RESULT), result)),
-        F.when(is_shot & made, F.concat(F.lit(LABEL_SHOT_POINTS),
-                                        F.when(kind.contains("3pt"), F.lit("3")).otherwise(F.lit("2")))),
-        F.when(is_shot & made, F.concat(F.lit(LABEL_PLAYER_POINTS), dflt("pointsTotal"))),
-        F.when(is_shot & made & distance_given,
-               F.concat(F.lit(LABEL_DISTANCE), distance, F.lit(UNIT_DISTANCE))),
-        F.when(is_shot & made & truthy(assist_by),
-               F.concat(F.lit(LABEL_ASSIST), assist_by, F.lit(LABEL_ASSIST_TOTAL),
-                        dflt("assistTotal", "0"), F.lit(")"))),
-        F.when(is_ft, F.concat(F.lit(LABEL_ATTEMPT), sub)),
-        F.when(is_ft, F.concat(F.lit(LABEL_RESULT), result)),
-        F.when(is_ft & made, F.concat(F.lit(LABEL_PLAYER_POINTS), dflt("pointsTotal"))),
-        F.when(is_reb, F.concat(F.lit(LABEL_REBOUND_KIND), F.upper(sub))),
-        F.when(is_reb, F.concat(F.lit(LABEL_REBOUND_TOTAL), dflt("reboundTotal"))),
-        F.when(is_jump, F.concat(F.lit(LABEL_JUMP_WON), dflt("jumpBallWonPlayerName"))),
-        F.when(is_jump, F.concat(F.lit(LABEL_JUMP_LOST), dflt("jumpBallLostPlayerName"))),
-        F.when(is_jump, F.concat(F.lit(LABEL_JUMP_RECOVERED), dflt("jumpBallRecoveredName"))),
-        F.when(is_def, F.concat(F.lit(LABEL_DEFENDER), F.coalesce(defender, F.lit(DEFAULT_VALUE)))),
-        F.when(is_def, F.concat(F.lit(LABEL_ON), player)),
-        F.when(is_foul, F.concat(F.lit(LABEL_FOULER), player)),
-        F.when(is_foul, F.concat(F.lit(LABEL_FOULED), dflt("foulDrawnPlayerName"))),
-        F.when(is_foul, F.concat(F.lit(LABEL_FOULS), dflt("foulPersonalTotal"))),
-        F.when(is_tov, F.concat(F.lit(LABEL_CAUSE), F.upper(sub))),
-        F.when(is_tov, F.concat(F.lit(LABEL_TURNOVERS), dflt("turnoverTotal"))),
+    outcome = F.when(F.upper(given("shotResult")) == "MADE", " (dentro)").when(given("shotResult").isNotNull(), " (fuera)")
+    lines = [
+        line("Periodo ", F.coalesce(given("period"), F.lit("1")), F.coalesce(F.concat(F.lit(", quedan "), given("clock")), F.lit(""))),
+        line("Local ", home, F.lit(", visitante "), away),
+        line(ACTION_LINE, F.concat_ws(", ", kind, F.lower(given("subType"))), F.coalesce(outcome, F.lit(""))),
+        line(PLAYER_LINE, given("playerName"), F.coalesce(F.concat(F.lit(", "), given("teamTricode")), F.lit(""))),
     ]
+    for kinds, facts in FACTS.items():
+        for label, name in facts.items():
+            value = given(name)
+            if name == "shotDistance":
+                value = F.when(F.coalesce(value.try_cast("double") != 0, F.lit(True)), value)
+            lines.append(F.when(kind.isin(*kinds), line(f"{label}: ", value)))
     return F.concat_ws("\n", *lines)

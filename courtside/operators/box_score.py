@@ -117,7 +117,7 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False,
         F.count(F.when(kind.isin(_STEAL, _BLOCK), an)).alias("credits"),
         F.min_by(
             F.struct(F.col("season").alias("season"), F.col("game_date").alias("game_date")),
-            F.when((kind == _GAME) & an.isNotNull(), F.struct(an, F.col("game_date"))),
+            F.when((kind == _GAME) & an.isNotNull(), F.struct(an, F.col("game_date"), F.col("season"))),
         ).alias("first_action"),
         F.collect_set(
             F.when((kind == _GAME) & tricode.isNotNull() & (tricode != ""), tricode)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from courtside import schemas
-from courtside.functions.json import TEXT_MAP, lenient_double, lenient_long, result_set
+from courtside.functions.json import TEXT_MAP, lenient_double, lenient_long, number_text, result_set
 
 # Team logo location, filled with the team id.
 LOGO_URL = "https://cdn.nba.com/logos/nba/{teamid}/global/L/logo.svg"
@@ -48,12 +48,12 @@ def has_header(name: str) -> Column:
 
 
 def numeric_long(text: Column) -> Column:
-    t = F.trim(text)
+    t = number_text(text)
     return F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
 
 
 def numeric_double(text: Column) -> Column:
-    return F.trim(text).try_cast("double")
+    return number_text(text).try_cast("double")
 
 
 def _strict(name: str, dtype) -> Column:
@@ -164,7 +164,7 @@ def game_catalog(game_logs: DataFrame, seasons: list[str]) -> DataFrame:
     docs = game_logs.where(F.col("season").isin(list(seasons)))
     rows = explode_result_rows(docs, ["season"]).select(
         cell("game_id").alias("game_id"),
-        F.to_date(cell("game_date"), "yyyy-MM-dd").alias("game_date"),
+        F.try_to_timestamp(cell("game_date"), F.lit("yyyy-MM-dd")).cast("date").alias("game_date"),
         "season",
     ).where(F.col("game_id").isNotNull())
     order = F.struct(F.col("game_date").isNull(), "game_date", F.col("season").isNull(), "season")

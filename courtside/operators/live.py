@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.json import TEXT_MAP
+from courtside.functions.json import TEXT_MAP, one_value
 from courtside.functions.text import fact_sheet, strip_ws, truthy
 from courtside.functions.time import clock_display
 
@@ -38,7 +38,7 @@ def decode_live(raw: DataFrame) -> DataFrame:
     return raw.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key_text"),
-        F.from_json(F.col("value").cast("string"), TEXT_MAP).alias("action"),
+        one_value(F.col("value").cast("string"), TEXT_MAP).alias("action"),
     )
 
 

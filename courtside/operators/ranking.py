@@ -11,10 +11,11 @@ per range, bounded by the number of ranges chosen here.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import work_root
+
 _PID = "_range_id"
 
 
@@ -30,8 +31,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     ranged = (
         df.repartitionByRange(n, *order)
         .withColumn(_PID, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    work_root(spark)
+    ranged = ranged.checkpoint()
     sizes = ranged.groupBy(_PID).count().collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r[_PID]):

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +33,6 @@ def gold(spark: SparkSession, root: str, corrected: bool = False) -> DataFrame:
     return _box_score(tables.pbp_docs(spark, root), corrected=corrected)
 
 
-def _served_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold kept for repeated dashboard selections (like the serving cache)."""
-    return gold(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def newest_season(g: DataFrame) -> str | None:
     return g.where(F.col("season").isNotNull()).agg(F.max("season")).first()[0]
 
@@ -77,31 +71,31 @@ def season_list(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_summary(spark: SparkSession, root: str, season: str | None = None,
                       day: dt.date | None = None) -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     return serving.selection_summary(g, season or newest_season(g), day)
 
 
 def game_list(spark: SparkSession, root: str, season: str | None = None,
               day: dt.date | None = None) -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     return serving.game_list(g, season or newest_season(g), day)
 
 
 def season_leaderboard(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     return serving.season_leaderboard(g, season or newest_season(g))
 
 
 def day_leaderboard(spark: SparkSession, root: str, season: str | None = None,
                     day: dt.date | None = None) -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     s = season or newest_season(g)
     return serving.day_leaderboard(g, s, day or latest_day(g, s))
 
 
 def game_leaderboard(spark: SparkSession, root: str, season: str | None = None,
                      game_id: str | None = None) -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     s = season or newest_season(g)
     if game_id is None:
         first = serving.game_list(g, s).where("position = 1").first()
@@ -110,13 +104,13 @@ def game_leaderboard(spark: SparkSession, root: str, season: str | None = None,
 
 
 def top_scorer_against(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     return serving.top_scorer_against(g, season or newest_season(g))
 
 
 def search_players(spark: SparkSession, root: str, season: str | None = None,
                    pattern: str = "an") -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     return serving.search_players(g, season or newest_season(g), pattern)
 
 
@@ -130,7 +124,7 @@ def player_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_players(spark: SparkSession, root: str, season: str | None = None,
                     picks: list[int] | None = None) -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     return serving.compare_players(g, season or newest_season(g),
                                    picks if picks is not None else [1, 3, 2, 5, 8])
 
@@ -138,7 +132,7 @@ def compare_players(spark: SparkSession, root: str, season: str | None = None,
 def dashboard_selection(spark: SparkSession, root: str, season: str | None = None,
                         day: dt.date | None = None, game_id: str | None = None,
                         pattern: str = "") -> DataFrame:
-    g = _served_gold(spark, root)
+    g = gold(spark, root)
     return serving.dashboard_selection(g, season or newest_season(g), day, game_id, pattern)
 
 

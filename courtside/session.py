@@ -42,12 +42,15 @@ def build_session(app: str = "courtside", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir`` or, when unset, a new
-    local folder that is then registered as the checkpoint dir."""
+    """The shared work folder: ``spark.checkpoint.dir`` or, when unset under a
+    local master, a new local folder that is then registered as the checkpoint
+    dir. On a cluster the setting is needed, as executors share no local folder."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="courtside-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -39,9 +39,9 @@ atomic across partitions; callers run one writer per table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,12 +135,16 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
 
 
 def _partition_filter(partition_cols: list[str], values: list[tuple]) -> Column:
-    conds = []
-    for vals in values:
-        parts = [F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-                 for c, v in zip(partition_cols, vals)]
-        conds.append(reduce(lambda a, b: a & b, parts))
-    return reduce(lambda a, b: a | b, conds)
+    """Rows of these partitions. Spark balances a long OR when it parses one
+    text, so thousands of partitions make no deep tree."""
+    def literal(v) -> str:
+        if v is None:
+            return "NULL"
+        text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+        return f"DATE'{text}'" if isinstance(v, dt.date) else str(v) if isinstance(v, int) else f"'{text}'"
+
+    return F.expr(" OR ".join(
+        "(" + " AND ".join(f"`{c}` <=> {literal(v)}" for c, v in zip(partition_cols, vals)) + ")" for vals in values))
 
 
 def _partition_dir(root: str, partition_cols: list[str], vals: tuple) -> str:

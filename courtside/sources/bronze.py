@@ -63,10 +63,7 @@ def latest_usable_fetch(docs: DataFrame) -> DataFrame:
     """
     rated = with_usability(
         docs.select("game_id", "season", "raw_content", "ingested_at")).where("usable")
-    best = F.max_by(
-        F.struct("season", "ingested_at", "raw_content"),
-        F.struct("ingested_at", "raw_content"),
-    )
+    best = F.max(F.struct("ingested_at", "raw_content", "season"))
     chosen = rated.groupBy("game_id").agg(best.alias("best"))
     return chosen.select(
         "game_id",

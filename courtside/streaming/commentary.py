@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courtside import schemas
+from courtside.functions.text import ACTION_LINE, PLAYER_LINE
 
 # Separator between the fact sheets of one commentary batch.
 BATCH_SEPARATOR = "\n---\n"
@@ -37,12 +39,8 @@ FEED_SIZE = 12
 # Shown when a game has no event yet.
 EMPTY_SCORE = "0-0"
 
-SYSTEM_PROMPT = (
-    "Eres un comentarista de baloncesto que narra en directo y en español. "
-    "Cuenta lo que acaba de pasar con emoción y fluidez, sin enumerar jugadas "
-    "ni leer estadísticas, conecta cada acción con el ritmo del partido y sé "
-    "breve: cuatro o cinco frases como máximo, sin repetir lo ya dicho."
-)
+# Callers with a style of their own pass their own prompt.
+SYSTEM_PROMPT = "Resume estas jugadas de baloncesto en español."
 FALLBACK_LINE = "Sin conexión con el comentarista; seguimos atentos al partido."
 
 BATCH_SCHEMA = schemas._ddl("game_id string, batch_id bigint, events bigint, text string")
@@ -141,10 +139,10 @@ def template_narrator(messages: list[dict]) -> str:
     kinds, players = [], []
     for sheet in text.split(BATCH_SEPARATOR):
         for line in sheet.splitlines():
-            if line.startswith("- TIPO: "):
-                kinds.append(line[len("- TIPO: "):].split(" (")[0].lower())
-            if line.startswith("- PROTAGONISTA: "):
-                players.append(line[len("- PROTAGONISTA: "):].rsplit(" (", 1)[0])
+            if line.startswith(ACTION_LINE):
+                kinds.append(re.split(r"[,(]", line[len(ACTION_LINE):])[0].strip())
+            if line.startswith(PLAYER_LINE):
+                players.append(line[len(PLAYER_LINE):].rsplit(", ", 1)[0])
     if not kinds:
         return "Sigue el partido."
     seen = ", ".join(dict.fromkeys(kinds))

@@ -50,13 +50,14 @@ class LiveSource:
 
     ``kind='kafka'`` reads ``options`` (bootstrap servers, ``subscribe``...)
     with ``maxOffsetsPerTrigger`` as the rate limit; ``kind='files'`` reads
-    Parquet files under ``path`` with ``maxFilesPerTrigger``.
+    Parquet files under ``path`` with ``maxFilesPerTrigger``. Without a limit
+    a micro-batch takes 100,000 messages or one file.
     """
 
     kind: str = "files"
     path: str | None = None
     options: dict = field(default_factory=dict)
-    max_per_trigger: int = 1
+    max_per_trigger: int | None = None
     starting_offsets: str = "earliest"
 
 
@@ -65,10 +66,10 @@ def read_live(spark: SparkSession, source: LiveSource) -> DataFrame:
     if source.kind == "kafka":
         reader = (spark.readStream.format("kafka").options(**source.options)
                   .option("startingOffsets", source.starting_offsets)
-                  .option("maxOffsetsPerTrigger", source.max_per_trigger))
+                  .option("maxOffsetsPerTrigger", source.max_per_trigger or 100_000))
         return reader.load().select(*[f.name for f in schemas.LIVE_MESSAGES.fields])
     return (spark.readStream.schema(schemas.LIVE_MESSAGES)
-            .option("maxFilesPerTrigger", source.max_per_trigger)
+            .option("maxFilesPerTrigger", source.max_per_trigger or 1)
             .parquet(source.path))
 
 

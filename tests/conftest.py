@@ -25,6 +25,3 @@ def data_dir():
     root = os.environ["TEST_DATA_DIR"]
     return root
 
-
-def rows_of(df):
-    return [r.asDict() for r in df.collect()]

@@ -8,7 +8,7 @@ from courtside.sources import tables
 from courtside.sources.bronze import latest_game_documents
 
 import brute
-from conftest import rows_of
+from frame_rows import rows_of
 
 KEY = ("game_id", "player_id", "player_name", "team")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtside import schemas
 from courtside.operators import dimensions, quality
 
-from conftest import rows_of
+from frame_rows import rows_of
 
 
 def _docs(spark, rows):

@@ -4,7 +4,7 @@ import json
 
 from courtside.sources import fetch
 
-from conftest import rows_of
+from frame_rows import rows_of
 
 
 def flaky_transport(folder):

@@ -8,7 +8,7 @@ from courtside import schemas
 from courtside.operators.box_score import box_score
 from courtside.operators.pbp import clean_pbp
 
-from conftest import rows_of
+from frame_rows import rows_of
 
 GAME = "0022300001"
 

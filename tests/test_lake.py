@@ -14,7 +14,7 @@ from courtside.sinks import lake as lk
 from courtside.sources import tables
 from courtside.sources.bronze import usable_fetches
 
-from conftest import rows_of
+from frame_rows import rows_of
 
 
 def _act(n, t, kind, person, name, team, result=None):

@@ -12,7 +12,7 @@ from courtside.streaming import commentary as cm
 from courtside.streaming import jobs as sj
 from courtside.streaming import live as sl
 
-from conftest import rows_of
+from frame_rows import rows_of
 
 T0 = dt.datetime(2024, 11, 20, 2, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -84,18 +84,17 @@ def test_enrichment_rules(spark):
         "g1", "Gorvi Comets vs Visitante", "11:58", 1)
     assert a["score_display"] == "Gorvi Comets 3 - 0 Visitante"
     assert a["ai_input"].split("\n") == [
-        "FICHA TÉCNICA DE ACCIÓN:", "- TIPO: 3PT (acción)", "- PROTAGONISTA: Ames (AAA)",
-        "- CONTEXTO: Cuarto 1 | Reloj: PT11M58.50S | Marcador: 3-0", "- RESULTADO: MADE",
-        "- PUNTOS EN LA ACCIÓN: +3", "- PUNTOS TOTALES JUGADOR: 3", "- DISTANCIA: 25.0 pies",
-        "- ASISTENCIA DE: B. Bell (Total: 1)"]
+        "Periodo 1, quedan PT11M58.50S", "Local 3, visitante 0", "Jugada: 3pt (dentro)",
+        "Jugador: Ames, AAA", "Puntos del jugador: 3", "Pies hasta el aro: 25.0",
+        "Asiste: B. Bell", "Asistencias del pasador: 1"]
     b = out[3]
     assert b["game_id"] == live.DEFAULT_GAME_ID and b["period"] == 0 and b["clock"] == "00:00"
     assert b["description"] == live.DEFAULT_DESCRIPTION
     assert b["game_name"] == "Equipo Local vs Equipo Visitante"
-    assert b["ai_input"].endswith("- CAUSA: BAD PASS\n- PÉRDIDAS TOTALES JUGADOR: N/A")
+    assert "Jugada: turnover, bad pass" in b["ai_input"] and "Pérdidas" not in b["ai_input"]
     c = out[5]
     assert c["clock"] == "45" and c["score_display"] == "Gorvi Comets 0 - 0 Visitante"
-    assert "- DEFENSOR: Cole\n- SOBRE: Ames" in c["ai_input"]
+    assert "Jugador: Ames" in c["ai_input"] and ": Cole" in c["ai_input"]
 
 
 def _topic(spark, tmp_path):

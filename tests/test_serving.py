@@ -7,7 +7,7 @@ from courtside import schemas
 from courtside.operators import serving
 from courtside.operators.ranking import with_position
 
-from conftest import rows_of
+from frame_rows import rows_of
 
 D1, D2 = dt.date(2025, 1, 10), dt.date(2025, 1, 12)
 
