@@ -16,7 +16,7 @@ from courtside.llm import decontamination, language, line_dedup, mixing, near_du
 from courtside.session import new_run_dir
 
 #: A document stays if one language makes up so much of it.
-LEAST_SHARE = 0.5
+LEAST_SHARE = 0.35
 
 
 def _same_columns(docs: DataFrame, changed: DataFrame) -> DataFrame:
