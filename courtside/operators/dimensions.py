@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from courtside import schemas
 from courtside.functions.json import TEXT_MAP, lenient_double, lenient_long, number_text, result_set
+from courtside.sources.bronze import latest_usable_fetch
 
 # Team logo location, filled with the team id.
 LOGO_URL = "https://cdn.nba.com/logos/nba/{teamid}/global/L/logo.svg"
@@ -32,10 +33,11 @@ def latest_per(docs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def explode_result_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per ``rowSet`` entry with ``headers`` (lower-cased) and ``row``."""
+    """One row per ``rowSet`` entry with ``headers`` (lower-cased), ``row`` and
+    its ``place`` in the document."""
     rs = docs.select(*keep, result_set(F.col("raw_content")).alias("rs"))
     return rs.select(*keep, F.col("rs.headers").alias("headers"),
-                     F.explode("rs.rows").alias("row"))
+                     F.posexplode("rs.rows").alias("place", "row"))
 
 
 def cell(name: str) -> Column:
@@ -103,6 +105,46 @@ def players_from_rows(rows: DataFrame, ingested_date: Column) -> list[Column]:
     return cols
 
 
+def in_season_order(player_docs: DataFrame) -> DataFrame:
+    """Snapshots without late backfills: those of a season older than one that
+    was fetched before them.
+
+    The earliest fetch of each season decides, so only a row per league and
+    season is ever sorted.
+    """
+    firsts = player_docs.groupBy("league_id", "season").agg(F.min("ingested_at").alias("first"))
+    newer = Window.partitionBy("league_id").orderBy(F.desc("season")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    cutoff = firsts.select("league_id", "season", F.min("first").over(newer).alias("newer_since"))
+    return player_docs.join(cutoff, ["league_id", "season"]).where(
+        F.col("newer_since").isNull() | (F.col("ingested_at") <= F.col("newer_since"))).drop("newer_since")
+
+
+def player_history(player_docs: DataFrame) -> DataFrame:
+    """Which name and team each player had, and from when until when.
+
+    A version lasts while a player's snapshots agree in name and team;
+    snapshots without the player don't end it. The last version has no end.
+    """
+    # Snapshots fetched at one time are told apart by their text.
+    twins = Window.partitionBy("league_id", "season", "ingested_at").orderBy("raw_content")
+    docs = in_season_order(player_docs.select("league_id", "season", "ingested_at", "raw_content"))
+    docs = docs.withColumn("twin", F.dense_rank().over(twins))
+    order = ["ingested_at", "season", "twin"]
+    facts = F.struct(cell("player_name").alias("player_name"), numeric_long(cell("team_id")).alias("team_id"),
+                     cell("team_abbreviation").alias("team_abbreviation"))
+    listed = explode_result_rows(docs, ["league_id", *order]).select(
+        "league_id", *order, "place", numeric_long(cell("player_id")).alias("player_id"), facts.alias("facts"))
+    seen = (listed.where(F.col("player_id").isNotNull()).groupBy("league_id", "player_id", *order)
+            .agg(F.max_by("facts", "place").alias("facts")))
+    player = Window.partitionBy("league_id", "player_id").orderBy(*order)
+    starts = seen.withColumn("before", F.lag("facts").over(player)).where(
+        F.col("before").isNull() | ~F.col("facts").eqNullSafe(F.col("before")))
+    return starts.select(
+        "league_id", "player_id", F.row_number().over(player).cast("bigint").alias("version"), "facts.*",
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(player).alias("valid_to"))
+
+
 def clean_teams(team_docs: DataFrame, seasons: list[str] | None = None,
                 keep_league: bool = False) -> DataFrame:
     """Silver teams (95 columns) from each (league, season)'s latest standings.
@@ -236,5 +278,34 @@ def recent_final_games(schedule_docs: DataFrame, as_of: dt.date, days: int = 3)
     )
 
 
+def finished_games(schedule_docs: DataFrame, game_logs: DataFrame) -> DataFrame:
+    """(game_id, game_date) of every game that the latest schedules call final
+    or that a game log lists, with its earliest valid date."""
+    flat = flatten_schedule(latest_schedules(schedule_docs)).where(F.col("gamestatus") == 3)
+    played = flat.select(F.col("gameid").alias("game_id"), F.try_to_timestamp(
+        F.col("gamedate"), F.lit("MM/dd/yyyy HH:mm:ss")).cast("date").alias("game_date"))
+    logged = explode_result_rows(game_logs, []).select(cell("game_id").alias("game_id"), F.try_to_timestamp(
+        cell("game_date"), F.lit("yyyy-MM-dd")).cast("date").alias("game_date"))
+    return (played.unionByName(logged).where(F.col("game_id") != "")
+            .groupBy("game_id").agg(F.min("game_date").alias("game_date")))
+
+
+def game_coverage(schedule_docs: DataFrame, game_logs: DataFrame, pbp_docs: DataFrame) -> DataFrame:
+    """Whether the play-by-play of every finished game landed whole.
+
+    state is ``absent`` without a fetch, ``broken`` without a usable one,
+    ``partial`` when the latest usable fetch lacks the feed's closing action,
+    else ``complete``.
+    """
+    fetched = pbp_docs.groupBy("game_id").agg(F.count("*").alias("fetches"), F.max("ingested_at").alias("last_fetch"))
+    closing = F.exists("actions", lambda a: F.coalesce(F.lower(a["actionType"]) == "game", F.lit(False)))
+    usable = latest_usable_fetch(pbp_docs).select("game_id", closing.alias("closed"))
+    state = (F.when(F.col("fetches").isNull(), "absent").when(F.col("closed").isNull(), "broken")
+             .when(F.col("closed"), "complete").otherwise("partial"))
+    return (finished_games(schedule_docs, game_logs).join(fetched, "game_id", "left").join(usable, "game_id", "left")
+            .select("game_id", "game_date", F.coalesce("fetches", F.lit(0)).alias("fetches"), "last_fetch",
+                    state.alias("state")))
+
+
 def is_json_object(raw: Column) -> Column:
     return F.from_json(raw, TEXT_MAP).isNotNull()

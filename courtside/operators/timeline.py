@@ -85,3 +85,45 @@ def score_reconciliation(docs: DataFrame) -> DataFrame:
         F.when(F.col("feed_points").isNotNull(), F.col("box_points") == F.col("feed_points"))
         .alias("match"),
     )
+
+
+def game_flow(docs: DataFrame) -> DataFrame:
+    """How each game's lead developed: lead changes, ties, largest leads and
+    the longest run, which is what one side scores until the other does.
+
+    Only actions with two whole scores count, in order of action number. A
+    falling score is a correction, not a gain; an action on which both sides
+    gain ends a run and starts none.
+    """
+    rows = explode_actions(latest_usable_fetch(docs)).select(
+        "game_id", "pos", F.coalesce(lenient_long(field("actionnumber")), F.lit(0)).alias("number"),
+        F.trim(field("scorehome")).try_cast("bigint").alias("home"),
+        F.trim(field("scoreaway")).try_cast("bigint").alias("away"),
+    ).where(F.col("home").isNotNull() & F.col("away").isNotNull())
+    order = Window.partitionBy("game_id").orderBy("number", "pos")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+
+    ahead = F.when(F.col("home") > F.col("away"), "home").when(F.col("home") < F.col("away"), "away")
+    gain = {side: F.greatest(F.col(side) - F.lag(side, 1, 0).over(order), F.lit(0)) for side in ("home", "away")}
+    rows = rows.select("*", ahead.alias("ahead"), gain["home"].alias("home_gain"), gain["away"].alias("away_gain"))
+    scorer = (F.when((F.col("home_gain") > 0) & (F.col("away_gain") > 0), "both")
+              .when(F.col("home_gain") > 0, "home").when(F.col("away_gain") > 0, "away"))
+    rows = rows.withColumn("scorer", scorer).select(
+        "*", F.last("ahead", ignorenulls=True).over(before).alias("led"), F.lag("ahead").over(order).alias("ahead_before"),
+        F.last("scorer", ignorenulls=True).over(before).alias("scored"))
+    new_run = F.col("scorer").isNotNull() & ~F.col("scorer").eqNullSafe(F.col("scored"))
+    rows = rows.withColumn("run", F.sum(new_run.cast("int")).over(order))
+
+    points = F.when(F.col("scorer") != "both", F.col("home_gain") + F.col("away_gain"))
+    runs = rows.groupBy("game_id", "run").agg(
+        F.count_if(F.col("ahead") != F.col("led")).alias("lead_changes"),
+        F.count_if(F.col("ahead").isNull() & F.col("ahead_before").isNotNull()).alias("ties"),
+        F.max(F.col("home") - F.col("away")).alias("home_lead"),
+        F.max(F.col("away") - F.col("home")).alias("away_lead"),
+        F.sum(points).alias("points"), F.max("scorer").alias("side"))
+    longest = F.max_by("side", F.when(F.col("points") > 0, F.struct("points", -F.col("run"))))
+    return runs.groupBy("game_id").agg(
+        F.sum("lead_changes").alias("lead_changes"), F.sum("ties").alias("ties"),
+        F.greatest(F.max("home_lead"), F.lit(0)).alias("home_lead"),
+        F.greatest(F.max("away_lead"), F.lit(0)).alias("away_lead"),
+        F.coalesce(F.max("points"), F.lit(0)).alias("run_points"), longest.alias("run_side"))

@@ -61,6 +61,14 @@ def game_timeline(spark: SparkSession, root: str) -> DataFrame:
     return timeline.game_timeline(tables.pbp_docs(spark, root))
 
 
+def game_flow(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.game_flow(tables.pbp_docs(spark, root))
+
+
+def season_averages(spark: SparkSession, root: str) -> DataFrame:
+    return serving.season_averages(gold(spark, root))
+
+
 def read_box_scores(spark: SparkSession, root: str) -> DataFrame:
     return serving.read_box_scores(gold(spark, root))
 
@@ -191,6 +199,15 @@ def game_catalog(spark: SparkSession, root: str, seasons: list[str] | None = Non
     return dimensions.game_catalog(logs, seasons if seasons is not None else _seasons_of(logs))
 
 
+def game_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.game_coverage(tables.schedule_docs(spark, root), tables.game_logs(spark, root),
+                                    tables.pbp_docs(spark, root))
+
+
+def player_history(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.player_history(tables.player_docs(spark, root))
+
+
 def document_schema_report(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.document_schema_report(tables.player_docs(spark, root))
 
@@ -259,6 +276,12 @@ def refresh_teams(spark: SparkSession, root: str, seasons: list[str] | None = No
     return jobs.refresh_teams(spark, lake, docs, seasons if seasons is not None else _seasons_of(docs))
 
 
+def refresh_current_season(spark: SparkSession, root: str, as_of: dt.date = CHECK_AS_OF) -> DataFrame:
+    lake = new_run_dir(spark, "lake")
+    return jobs.refresh_current_season(spark, lake, tables.player_docs(spark, root),
+                                       tables.team_docs(spark, root), as_of)
+
+
 def write_bronze_games(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_dir(spark, "lake")
     jobs.archive_games(lake, tables.pbp_docs(spark, root))
