@@ -46,7 +46,7 @@ def _entry(kind: str, key: Column, name: Column | None = None, team: Column | No
 
 
 def box_score_from_silver(silver: DataFrame, corrected: bool = False,
-                          by: list[str] | None = None) -> DataFrame:
+                          by: list[str] | None = None, counts: dict[str, str] | None = None) -> DataFrame:
     """Box score rows from silver-shaped action rows.
 
     Reference semantics by default: ``tov`` sums the running
@@ -55,8 +55,10 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False,
     turnover actions and credits steals and blocks to the defender.
     ``by`` adds grouping columns in front of the game (for example a load
     batch), so several independent box scores are computed in one pass.
+    ``counts`` adds columns at the end: how many actions of the player have a
+    type that contains the given text, as in ``{"fouls": "foul"}``.
     """
-    by = list(by or [])
+    by, counts = list(by or []), counts or {}
     t = F.coalesce(F.lower("actiontype"), F.lit(""))
     made = F.coalesce(F.lower("shotresult"), F.lit("")) == "made"
     assister = F.coalesce(F.col("assistpersonid"), F.lit(0))
@@ -122,6 +124,7 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False,
         F.collect_set(
             F.when((kind == _GAME) & tricode.isNotNull() & (tricode != ""), tricode)
         ).alias("teams"),
+        *(cnt(tt.contains(text)).alias(name) for name, text in counts.items()),
     )
 
     by_person = Window.partitionBy(*by, "game_id", "k")
@@ -175,13 +178,14 @@ def box_score_from_silver(silver: DataFrame, corrected: bool = False,
         pct("3pm", "3pa").alias("pct_3"),
         pct("ftm", "fta").alias("pct_ft"),
         F.lit(0).alias("plus_minus"),
+        *counts,
     )
-    return conform_gold(out, keep=by)
+    return conform_gold(out, keep=by, more=list(counts))
 
 
-def conform_gold(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def conform_gold(df: DataFrame, keep: list[str] | None = None, more: list[str] | None = None) -> DataFrame:
     return df.select(*(keep or []), *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                                      for f in schemas.GOLD_BOX_SCORE.fields])
+                                      for f in schemas.GOLD_BOX_SCORE.fields], *(more or []))
 
 
 def box_score(docs: DataFrame, corrected: bool = False) -> DataFrame:

@@ -307,3 +307,9 @@ def upsert_box_scores(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_dir(spark, "lake")
     jobs.upsert_box_scores(jobs.box_score_batches_final(tables.pbp_docs(spark, root)), lake)
     return lk.read_lake_table(spark, lake, lk.GOLD_BOX_SCORE).distinct()
+
+
+def widen_gold(spark: SparkSession, root: str, since: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Gold that gains a count of fouls with the loads from ``since`` on."""
+    lake = new_run_dir(spark, "lake")
+    return jobs.widen_gold(spark, lake, tables.pbp_docs(spark, root), since, {"fouls": "foul"}).distinct()

@@ -40,6 +40,7 @@ atomic across partitions; callers run one writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -106,9 +107,37 @@ def table_path(lake: str, table: str) -> str:
     return os.path.join(lake, table)
 
 
+def _added_columns_path(lake: str, table: str) -> str:
+    return os.path.join(lake, "_columns", table)
+
+
+def table_schema(spark: SparkSession, lake: str, table: str) -> StructType:
+    """The declared schema, then the columns that loads have added since, by name."""
+    declared, path = TABLES[table][0], _added_columns_path(lake, table)
+    if not exists(spark, path):
+        return declared
+    added = spark.read.schema("field string").json(path).distinct().orderBy("field").collect()  # a row per column
+    return StructType(declared.fields + [StructField.fromJson(json.loads(r["field"])) for r in added])
+
+
+def _widen(incoming: DataFrame, lake: str, table: str, schema: StructType) -> StructType:
+    """``schema`` with the columns that only ``incoming`` has, which join the table.
+
+    They are noted ahead of the data: after a crash between the two, the
+    table has an empty column more.
+    """
+    known = {f.name.lower() for f in schema.fields}
+    new = [StructField(f.name, f.dataType) for f in incoming.schema.fields if f.name.lower() not in known]
+    if new:
+        notes = incoming.sparkSession.createDataFrame([(f.json(),) for f in new], "field string")
+        notes.coalesce(1).write.mode("append").json(_added_columns_path(lake, table))
+    return StructType(schema.fields + sorted(new, key=lambda f: f.name))
+
+
 def read_lake_table(spark: SparkSession, lake: str, table: str) -> DataFrame:
-    """Read a lake table with its declared schema (partition values typed)."""
-    schema = TABLES[table][0]
+    """Read a lake table with its schema (partition values typed). Rows stored
+    before a column was added have nulls there."""
+    schema = table_schema(spark, lake, table)
     path = table_path(lake, table)
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -162,21 +191,23 @@ def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
     ``combine(old_rows, new_rows)`` may override how the touched partitions'
     stored rows (already stripped of nothing) and the new rows merge; by
     default stored rows of the incoming keys are dropped and new rows added.
+    Columns that the table lacks are added to it; no column is dropped.
     Returns the number of touched partitions (0 when ``incoming`` is empty,
     which writes nothing). Pass ``staged=True`` when ``incoming`` already
     reads a durable copy (a staged Parquet folder), to skip staging it again,
     and ``rows`` when its row count is already known.
     """
     spark = incoming.sparkSession
-    schema, partition_cols, key_cols = TABLES[table]
+    _, partition_cols, key_cols = TABLES[table]
     path = table_path(lake, table)
     staging = _staging_dir(lake)
     try:
-        new_rows = conform(incoming, schema)
         if not staged:
-            new_rows = stage(new_rows, os.path.join(staging, "incoming"))
-        if (rows == 0) if rows is not None else new_rows.isEmpty():
+            incoming = stage(incoming, os.path.join(staging, "incoming"))
+        if (rows == 0) if rows is not None else incoming.isEmpty():
             return 0
+        schema = _widen(incoming, lake, table, table_schema(spark, lake, table))
+        new_rows = conform(incoming, schema)
         if not exists(spark, path):
             (new_rows.hint("rebalance", *partition_cols).write.mode("overwrite")
              .partitionBy(*partition_cols).parquet(path))

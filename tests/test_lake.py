@@ -131,3 +131,55 @@ def test_box_score_survives_repartitioning(spark, data_dir):
     a = sorted(tuple(r) for r in box_score(docs).collect())
     b = sorted(tuple(r) for r in box_score(docs.repartition(7).orderBy(F.rand(3))).collect())
     assert a == b
+
+
+def test_gold_gains_a_column_and_keeps_stored_games(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    foul = _act(9, "2024-02-01T20:05:00Z", "Foul", 1, "Ames", "AAA")  # made up for the test
+    with_foul = json.loads(_doc("g2", "2024-02-01"))
+    with_foul["game"]["actions"].append(foul)
+    docs = _fetches(spark, [
+        ("g1", "2023-24", _doc("g1", "2024-02-01"), "2024-02-02 10:00:00"),
+        ("g2", "2023-24", _doc("g2", "2024-02-01"), "2024-02-02 10:00:00"),
+        ("g2", "2023-24", json.dumps(with_foul), "2024-02-09 10:00:00"),
+    ])
+    gold = jobs.widen_gold(spark, lake, docs, dt.date(2024, 2, 5), {"fouls": "foul"})
+    assert gold.columns == [f.name for f in schemas.GOLD_BOX_SCORE.fields] + ["fouls"]
+    fouls = {(r["game_id"], r["player_id"]): r["fouls"] for r in rows_of(gold)}
+    assert fouls == {("g1", 1): None, ("g1", 2): None, ("g2", 1): 1, ("g2", 2): 0}
+
+    # A later load without the column replaces its own game alone.
+    jobs.upsert_box_scores(jobs.box_score_batches_final(docs.where("game_id = 'g1'")), lake)
+    again = {(r["game_id"], r["player_id"]): r["fouls"] for r in rows_of(jobs.stored_gold(spark, lake))}
+    assert again == fouls
+
+
+def test_reload_takes_a_fetch_without_season(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    docs = _fetches(spark, [("g1", "2023-24", _doc("g1", "2024-02-01"), "2024-02-02 10:00:00"),
+                            ("g1", None, _doc("g1", "2024-02-01", 2), "2024-02-03 10:00:00")])
+    jobs.load_fetches(spark, lake, docs.where("season is not null"))
+    rows = {r["player_id"]: (r["pts"], r["season"]) for r in rows_of(jobs.reload_game(spark, lake, docs, "g1"))}
+    assert rows == {1: (4, None), 2: (3, None)}
+    assert lk.read_lake_table(spark, lake, lk.SILVER_PBP).count() == 4
+
+
+def test_the_run_date_names_the_season_to_refresh(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+
+    def docs(header, *seasons):
+        return spark.createDataFrame(
+            [("00", s, json.dumps({"resultSets": [{"headers": [header], "rowSet": [[i]]}]}), dt.datetime(2025, 1, 1))
+             for i, s in enumerate(seasons)],
+            "league_id string, season string, raw_content string, ingested_at timestamp_ntz")
+
+    players, teams = docs("PLAYER_ID", "2023-24", "2024-25"), docs("TeamID", "2023-24", "2024-25")
+    jobs.refresh_players(spark, lake, players, ["2023-24"], dt.date(2024, 4, 1))
+    old = _snapshot(spark, lake, lk.SILVER_PLAYERS)
+    rows = rows_of(jobs.refresh_current_season(spark, lake, players, teams, dt.date(2025, 9, 30)))
+    assert [(r["season"], r["player_id"]) for r in rows] == [("2024-25", 1)]
+    stored = _snapshot(spark, lake, lk.SILVER_PLAYERS)
+    assert len(stored) == 2 and old[0] in stored
+    # The next season has no documents yet.
+    assert jobs.refresh_current_season(spark, lake, players, teams, dt.date(2025, 10, 1)).isEmpty()
+    assert _snapshot(spark, lake, lk.SILVER_PLAYERS) == stored
