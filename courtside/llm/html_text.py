@@ -1,10 +1,10 @@
 """Extracts the article of a web page by the distribution of its text lines.
 
 Markup is stripped and each block of a page becomes a line. A line weighs as
-much as it has text; menus, adverts and the like weigh nothing, and one such
-element is one line however much it holds. Sums over a sliding window of
-lines surge where the article starts and dive where it ends; the lines
-between are kept.
+much as it has text, and far more in an element that the page marks as an
+article; menus, adverts and the like weigh nothing, and one such element is
+one line however much it holds. Sums over a sliding window of lines surge
+where the article starts and dive where it ends; the lines between are kept.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from courtside.llm.rows import map_text
 WINDOW = 3
 #: A stretch of text this small against the largest one is not part of the article.
 LEAST_SHARE = 0.25
+#: A character in an article element weighs as much as so many elsewhere.
+ARTICLE_WEIGHT = 1000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>
     |<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -54,9 +56,14 @@ def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
         _NOISE.search(next(filter(None, m.groups()), "")) for m in _ATTRIBUTE.finditer(attributes))
 
 
-def lines_of(page: str) -> list[tuple[str, int, bool]]:
-    """(text, weight, within an article element) of each line of a page."""
-    lines: list[tuple[str, int, bool]] = []
+def lines_of(page: str) -> list[tuple[str, int]]:
+    """(text, weight) of each line of a page.
+
+    Weightless lines part an article element from what stands around it, and
+    none stand inside, so that adverts don't break up an article.
+    """
+    lines: list[tuple[str, int]] = []
+    gap = [("", 0)] * WINDOW
     held: list[str] = []
     articles = linked = at = 0
     noise, depth, in_link = "", 0, False
@@ -67,7 +74,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if text:
             # A line that is all links is a menu, unless an article holds it.
             menu = not articles and linked >= 0.8 * len(text)
-            lines.append((text, 0 if menu else len(text), articles > 0))
+            lines.append((text, 0 if menu else len(text) * (ARTICLE_WEIGHT if articles else 1)))
         held.clear()
         linked = 0
 
@@ -99,12 +106,15 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if starts_line:
             end_line()
         if closes:
-            articles = max(0, articles - 1) if name in _ARTICLE else articles
+            if name in _ARTICLE and articles:
+                articles -= 1
+                lines.extend([] if articles else gap)
         elif name not in _VOID and _is_noise(name, token["attributes"] or "", articles > 0):
             end_line()
-            lines.append(("", 0, articles > 0))
+            lines.extend([] if articles else gap[:1])
             noise, depth = name, 1
         elif name in _ARTICLE:
+            lines.extend([] if articles else gap)
             articles += 1
     if not noise:
         held.append(page[at:])
@@ -115,9 +125,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 def article_text(page: str | None) -> str:
     """The text between surge and dive, a line per block."""
     lines = lines_of(page or "")
-    if any(weight and inside for _, weight, inside in lines):
-        return "\n".join(text for text, weight, inside in lines if weight and inside)
-    weights = [weight for _, weight, _ in lines]
+    weights = [weight for _, weight in lines]
     stretches: list[list[int]] = []
     for i in range(len(lines)):
         surge = sum(weights[i:i + WINDOW])

@@ -173,6 +173,11 @@ def test_articles():
     assert html_text.article_text(page) == "Head\nSome words & more there.\nLast one."
     inside = f"<nav><ul><li>{'menu ' * 99}</ul></nav><article><p>a</p><aside>no</aside><p>b</article><p>{'more ' * 99}"
     assert html_text.article_text(inside) == "a\nb"
+    adverts = "<div class=ad>buy</div>" * 5
+    parted = f"<p>before</p><article><p>{'long ' * 99}</p>{adverts}<p>end</p></article><p>after</p>"
+    assert html_text.article_text(parted) == "long " * 98 + "long\nend"
+    # An article element with next to nothing in it loses to a long text beside it.
+    assert html_text.article_text(f"<article>x</article><p>{'text ' * 999}</p>") == "text " * 998 + "text"
     assert [html_text.article_text(p) for p in (None, "", "<p>", "just text", "<p class='a")] == ["", "", "", "just text", "<p class='a"]
 
 
