@@ -1,29 +1,33 @@
-"""Removes passages that repeat across documents, by content-defined chunks.
+"""Removes passages that repeat across documents, by content-defined places.
 
-A gear hash rolls over the text and cuts it wherever five of its bits are 0,
-so that cuts depend on the last few characters alone: an insertion moves only
-the cuts next to it, and a passage is cut alike wherever it stands. Chunks
-with equal digests are copies, and neighbouring copies make up a passage.
+A gear hash rolls over the text, and the least hash of every stretch of 64
+bytes marks a place: places depend on the text around them alone, so a passage
+is marked alike wherever it stands, and none is further than 64 bytes from the
+next. The text that follows each place has a digest. Equal digests are copies,
+and comparing the text around them finds where each copy begins and ends.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from courtside.llm.decontamination import cut_spans
 from courtside.llm.rows import chunks, free_name, mix64, quoted
 
-#: A cut comes after about so many bytes, as a power of two.
-CUT_BITS = 5
+#: Every stretch of so many bytes has a marked place, as a power of two.
+MARK_BITS = 6
 #: Bytes that the hash covers, as a power of two.
 SPAN_BITS = 4
-#: Passages of fewer characters stay. One of 50 words is longer, also without the chunks at its ends.
+#: Passages of fewer characters stay. From 80 bytes more on, every passage has a marked place with so much text behind it.
 LEAST_CHARS = 120
+#: Characters compared before and after a copy; its true ends are nearer.
+REACH = 100
 STEP_BYTES = 4 << 20
 
 _GEAR = (mix64(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_LETTERS = mix64(np.arange(257, 513, dtype=np.uint64))
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -38,46 +42,56 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
-def cut_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, digest, start, end) of every chunk; start and end in characters."""
-    # Zeros ahead of each text keep the one before it out of the hash.
-    gap = bytes(1 << SPAN_BITS)
-    raw = [gap + (t or "").encode("utf-8", "surrogatepass") for t in texts]
-    size = np.array([len(r) for r in raw], np.int64)
+def _least_around(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the last least one of some stretch of 2 ** MARK_BITS values."""
+    n = len(values)
+    # The place makes equal values differ; later ones are less.
+    order = (values.astype(np.uint64) << np.uint64(32)) + np.arange(n, 0, -1, dtype=np.uint64)
+    least = order
+    for step in (1 << k for k in range(MARK_BITS)):
+        least = np.minimum(least[:-step], least[step:])
+    marked = np.zeros(n, bool)
+    marked[n - (np.unique(least) & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    return marked
+
+
+def mark_texts(texts: list[str | None], size: int = LEAST_CHARS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, digest, start, end) of the `size` bytes behind every marked place; start and end in characters."""
+    # Zeros around each text keep its neighbours out of the hash.
+    gap = bytes(1 << MARK_BITS)
+    raw = [gap + (t or "").encode("utf-8", "surrogatepass") for t in texts] + [gap]
+    stop = np.cumsum([len(r) for r in raw])
+    begin = np.concatenate(([0], stop[:-1])) + len(gap)
     data = np.frombuffer(b"".join(raw), np.uint8)
-    stop = np.cumsum(size)
-    begin = stop - size + len(gap)
-    bits = gear_hash(data) >> np.uint32((1 << SPAN_BITS) - CUT_BITS) & np.uint32((1 << CUT_BITS) - 1)
     opens = (data & 0xC0) != 0x80
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:] = (bits == 0) & np.append(opens[1:], True)  # never within a character
-    for i in range(len(gap)):
-        cut[begin - 1 - i] = False
-    cut[begin] = cut[stop] = True
-    at = np.flatnonzero(cut)
+    # A place stands before a byte: never within a character, nor within a run of one character.
+    rolled = gear_hash(data)
+    usable = np.append(opens[1:], False)
+    usable[1:] &= rolled[1:] != rolled[:-1]
+    marked = _least_around(np.where(usable, rolled, np.uint32(0xFFFFFFFF))) & usable
+    at = np.flatnonzero(marked) + 1
     doc = np.searchsorted(stop, at, side="right")
-    a, b, doc = at[:-1], at[1:], doc[:-1]
-    inside = (a >= begin[np.minimum(doc, len(begin) - 1)]) & (b <= stop[np.minimum(doc, len(stop) - 1)])
-    a, b, doc = a[inside], b[inside], doc[inside]
-    if not len(a):
-        return doc, np.empty(0, np.int64), a, b
-    length = b - a
-    powers = np.cumprod(np.full(length.max(), 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
-    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    letters = data[np.repeat(a, length) + place].astype(np.uint64) + np.uint64(1)
-    digest = mix64(np.add.reduceat(letters * powers[place], np.cumsum(length) - length))
+    inside = (at >= begin[doc]) & (at + size <= stop[doc])
+    at, doc = at[inside], doc[inside]
+    # Sums of letters times powers, of which the part before each place is taken off and its power divided out.
+    odd = 0x9E3779B97F4A7C15
+    powers = np.cumprod(np.full(len(data), odd, np.uint64), dtype=np.uint64)
+    inverse = np.cumprod(np.full(len(data), pow(odd, -1, 1 << 64), np.uint64), dtype=np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * powers, dtype=np.uint64)))
+    digest = mix64((sums[at + size] - sums[at]) * inverse[at])
     chars = np.concatenate(([0], np.cumsum(opens)))
-    return doc, digest.view(np.int64), chars[a] - chars[begin[doc]], chars[b] - chars[begin[doc]]
+    end = chars[at + size] - ((at + size < stop[doc]) & ~opens[np.minimum(at + size, len(data) - 1)])
+    return doc, digest.view(np.int64), chars[at] - chars[begin[doc]], end - chars[begin[doc]]
 
 
-def chunk_table(docs: DataFrame) -> DataFrame:
-    """(key, digest, place) of every chunk of `docs` (key, text); place holds start and end."""
+def mark_table(docs: DataFrame, size: int) -> DataFrame:
+    """(key, digest, place) of the text behind every marked place of `docs` (key, text); place holds start and end."""
     kind = docs.schema["key"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             for part in chunks(batch, "text", STEP_BYTES):
-                doc, digest, start, end = cut_texts(part.column(1).to_pylist())
+                doc, digest, start, end = mark_texts(part.column(1).to_pylist(), size)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(doc)), pa.array(digest), pa.array((start << 32) + end)],
                     names=["key", "digest", "place"])
@@ -85,30 +99,88 @@ def chunk_table(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"key {kind}, digest long, place long")
 
 
+def _copied_runs(docs: DataFrame, least: int) -> DataFrame:
+    """(key, start, end, head, tail) of stretches of `docs` (key, text) that are covered by copies.
+
+    Each copy is `least` bytes long and stands as a whole in one earlier
+    place. head and tail (key, at) are where the first copy of a stretch
+    begins and where the last one ends, in the earlier text.
+    """
+    marks = mark_table(docs, least)
+    several = marks.groupBy("digest").count().where("count > 1").select("digest")
+    shared = marks.join(several, "digest").distinct().checkpoint()
+    here = F.struct("key", "place")
+    firsts = shared.groupBy("digest").agg(F.min(here).alias("first"))
+    start, end = (lambda p: F.shiftright(p, 32).cast("int")), (lambda p: p.bitwiseAND(0xFFFFFFFF).cast("int"))
+    copies = shared.join(firsts, "digest").where(~here.eqNullSafe(F.col("first"))).select(
+        "key", start(F.col("place")).alias("start"), end(F.col("place")).alias("end"),
+        F.struct(F.col("first.key").alias("key"), start(F.col("first.place")).alias("at")).alias("head"),
+        F.struct(F.col("first.key").alias("key"), end(F.col("first.place")).alias("at")).alias("tail"))
+    found = copies.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "head", "tail"))).alias("found"))
+    # Where a copy doesn't reach the one before it, a stretch begins; likewise at the end.
+    begins = F.filter("found", lambda c, i: ~F.coalesce(F.get("found", i - 1)["end"] >= c["start"], F.lit(False)))
+    ends = F.filter("found", lambda c, i: ~F.coalesce(F.get("found", i + 1)["start"] <= c["end"], F.lit(False)))
+    runs = F.zip_with(begins, ends, lambda a, b: F.struct(a["start"], b["end"], a["head"], b["tail"]))
+    return found.select("key", F.inline(runs).alias("start", "end", "head", "tail")).checkpoint()
+
+
+def _alike(a: Column, b: Column) -> Column:
+    """How many characters `a` and `b` have in common from their start."""
+    same = F.filter(F.sequence(F.lit(1), F.lit(REACH)), lambda n: F.substring(a, F.lit(1), n) == F.substring(b, F.lit(1), n))
+    return F.least(F.size(same), F.char_length(a))
+
+
+def _before(text: Column, at: Column) -> Column:
+    """Up to REACH characters before `at`, the nearest first."""
+    first = F.greatest(at - REACH, F.lit(0))
+    return F.reverse(F.substring(text, first + 1, at - first))
+
+
+def _with_passages(docs: DataFrame, text: str, key: str, least: int, name: str) -> DataFrame:
+    """`docs` with the spans of repeated passages in the column `name`; null where there are none."""
+    plain = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))
+    runs = _copied_runs(plain, least)
+    # The text around the earlier copies, each place once.
+    wanted = runs.select("head.*").union(runs.select("tail.*")).distinct().groupBy(F.col("key").alias("of")).agg(
+        F.collect_list("at").alias("places"))
+    around = plain.join(wanted, F.col("key").eqNullSafe(F.col("of"))).select("of", "text", F.explode("places").alias("at"))
+    around = around.select("of", "at", _before(F.col("text"), F.col("at")).alias("before"),
+                           F.substring("text", F.col("at") + 1, F.lit(REACH)).alias("after")).dropDuplicates(["of", "at"])
+    around = around.checkpoint()
+    for side, part in (("head", "before"), ("tail", "after")):
+        near = around.select("of", "at", part)
+        runs = runs.join(near, F.col(f"{side}.key").eqNullSafe(F.col("of")) & (F.col(f"{side}.at") == F.col("at"))).drop("of", "at")
+    of = free_name(docs, "of_key")
+    spans = runs.groupBy(F.col("key").alias(of)).agg(F.sort_array(F.collect_list(F.struct(
+        "start", "end", F.col("head.key").alias("copy_of"), "before", "after"))).alias(name))
+    body = F.col(quoted(text))
+    # The own text around each stretch is cut out once, not for each comparison.
+    beside = F.transform(name, lambda s: F.struct(
+        s.alias("s"), _before(body, s["start"]).alias("before"), F.substring(body, s["end"] + 1, F.lit(REACH)).alias("after")))
+    grown = F.transform(beside, lambda o: F.struct(
+        (o["s"]["start"] - _alike(o["s"]["before"], o["before"])).alias("start"),
+        (o["s"]["end"] + _alike(o["s"]["after"], o["after"])).alias("end"), o["s"]["copy_of"].alias("copy_of")))
+    joined = docs.join(spans, F.col(quoted(key)).eqNullSafe(F.col(of)), "left").drop(of)
+    joined = joined.withColumn(name, F.filter(grown, lambda s: s["end"] - s["start"] >= least))
+    # Passages that reach into each other share no text.
+    apart = F.transform(name, lambda s, i: F.struct(
+        F.greatest(s["start"], F.get(name, i - 1)["end"]).alias("start"), s["end"].alias("end"), s["copy_of"].alias("copy_of")))
+    apart = F.filter(apart, lambda s: s["start"] < s["end"])
+    return joined.withColumn(name, F.when(F.size(name) > 0, apart))
+
+
 def repeated_passages(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
                       least: int = LEAST_CHARS) -> DataFrame:
     """Passages of each document that stand earlier in the table, or in the document, too.
 
     Returns (key, spans), a row per document with any. A span has start and
-    end, in characters, and copy_of: the key where its first chunk stands
-    first. Earlier means a lesser key. Digests have 64 bits; a chance match of
-    one chunk is too short for a passage.
+    end, in characters, and copy_of: the key where its beginning stands first.
+    Earlier means a lesser key. Any `least` bytes of a span, but for its ends,
+    are in a copy of one earlier place: phrases from several places don't add
+    up to a passage.
     """
-    cut = chunk_table(docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text")))
-    several = cut.groupBy("digest").count().where("count > 1").select("digest")
-    shared = cut.join(several, "digest").distinct().checkpoint()
-    here = F.struct("key", "place")
-    firsts = shared.groupBy("digest").agg(F.min(here).alias("first"))
-    copies = shared.join(firsts, "digest").where(~here.eqNullSafe(F.col("first"))).select(
-        "key", F.shiftright("place", 32).cast("int").alias("start"),
-        F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("end"), F.col("first.key").alias("copy_of"))
-    found = copies.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "copy_of"))).alias("found"))
-    # Where a copy doesn't touch the one before it, a passage begins; likewise at the end.
-    begins = F.filter("found", lambda c, i: ~F.coalesce(F.get("found", i - 1)["end"] == c["start"], F.lit(False)))
-    ends = F.filter("found", lambda c, i: ~F.coalesce(F.get("found", i + 1)["start"] == c["end"], F.lit(False)))
-    spans = F.zip_with(begins, ends, lambda a, b: F.struct(a["start"], b["end"], a["copy_of"]))
-    return (found.select("key", F.filter(spans, lambda s: s["end"] - s["start"] >= least).alias("spans"))
-            .where(F.size("spans") > 0))
+    rows = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))
+    return _with_passages(rows, "text", "key", least, "spans").where("spans is not null").select("key", "spans").distinct()
 
 
 def remove_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
@@ -121,9 +193,7 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
     that repeat a key are one document and lose the same spans; documents
     with a null key come first.
     """
-    spans = repeated_passages(docs, text=text, key=key, least=least)
-    name, of = free_name(docs, "removed_spans"), free_name(docs, "of_key")
-    spans = spans.select(F.col("key").alias(of), F.col("spans").alias(name))
-    joined = docs.join(spans, F.col(quoted(key)).eqNullSafe(F.col(of)), "left").drop(of)
+    name = free_name(docs, "removed_spans")
+    joined = _with_passages(docs, text, key, least, name)
     cut = F.when(F.col(name).isNull(), F.col(quoted(text))).otherwise(cut_spans(F.col(quoted(text)), F.col(name)))
     return joined.withColumn(text, cut)

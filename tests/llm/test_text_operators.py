@@ -140,6 +140,15 @@ def test_repeated_passages_leave_once(spark):
     assert out[n + 10].text == texts[n + 10] and out[0].text is None and out[7].text == ODD[7]
 
 
+def test_every_passage_of_fifty_short_words_leaves_whole(spark):
+    passages = [" ".join(w[:4] for w in words(50, 3000 + i).split()) for i in range(150)]
+    texts = [f"{words(60, i)} <{p}> {words(40, i + 500)}" for i, p in enumerate(passages)]
+    texts += [f"{words(30, i + 5000)} [{p}] {words(50, i + 5500)}" for i, p in enumerate(passages)]
+    out = {r.doc_id: r.text for r in substrings.remove_repeats(docs(spark, texts)).collect()}
+    assert [out[i] for i in range(150)] == texts[:150]
+    assert [out[150 + i] for i in range(150)] == [texts[150 + i].replace(p, "\n") for i, p in enumerate(passages)]
+
+
 def test_mix_reaches_its_targets(spark):
     texts = [words(random.Random(i).randrange(1, 80), i) for i in range(3000)] + [None, ""]
     sources = [["a", "b", None, "d"][i % 4] if i % 50 else "tiny" for i in range(len(texts))]
