@@ -149,6 +149,13 @@ def test_every_passage_of_fifty_short_words_leaves_whole(spark):
     assert [out[150 + i] for i in range(150)] == [texts[150 + i].replace(p, "\n") for i, p in enumerate(passages)]
 
 
+def test_phrases_from_several_documents_are_no_passage(spark):
+    text = words(150, 7000)
+    phrases = [text[i:i + 100] for i in range(0, len(text), 40)]
+    texts = [f"{words(30, i + 7100)} {p} {words(30, i + 7200)}" for i, p in enumerate(phrases)] + [text]
+    assert [r.text for r in substrings.remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_mix_reaches_its_targets(spark):
     texts = [words(random.Random(i).randrange(1, 80), i) for i in range(3000)] + [None, ""]
     sources = [["a", "b", None, "d"][i % 4] if i % 50 else "tiny" for i in range(len(texts))]
