@@ -85,6 +85,25 @@ def _card(value: Column, key: str) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def _card_within(value: Column, key: str) -> Column:
+    """`value` with the longest card number among its groups of digits replaced; null if there is none.
+
+    A card's last date or security code can stand next to its number.
+    """
+    size = F.char_length(value)
+    parts = lambda c: c.isin(" ", "-")
+    starts = F.filter(F.sequence(F.lit(1), size), lambda i: (i == 1) | parts(F.substring(value, i - 1, F.lit(1))))
+    ends = F.filter(F.sequence(F.lit(1), size), lambda i: (i == size) | parts(F.substring(value, i + 1, F.lit(1))))
+    runs = F.flatten(F.transform(starts, lambda a: F.transform(F.filter(ends, lambda b: b - a >= 12), lambda b: F.struct(
+        F.char_length(_digits(F.substring(value, a, b - a + 1))).alias("digits"), (-a).alias("before"), b.alias("end")))))
+    cards = F.filter(runs, lambda r: (r["digits"] >= 13) & (
+        F.pmod(_check_sum(_digits(F.substring(value, -r["before"], r["end"] + r["before"] + 1))), F.lit(10)) == 0))
+    return F.get(F.transform(F.array(F.array_max(cards)), lambda r: F.concat(
+        F.substring(value, F.lit(1), -r["before"] - 1),
+        _card(F.substring(value, -r["before"], r["end"] + r["before"] + 1), key),
+        F.substring(value, r["end"] + 1, size))), F.lit(0))
+
+
 def _address(value: Column, key: str) -> Column:
     parts = F.split(value, r"\.")
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda n, p: n * 256 + p.cast("long"))
@@ -114,6 +133,7 @@ def pseudonym(value: Column, key: str) -> Column:
     new = new.when(whole(FOREIGN_PHONE), F.concat(
         code, permute_text(F.substring(value, F.char_length(code) + 1, F.char_length(value)), key)))
     new = new.when(F.pmod(_check_sum(_digits(value)), F.lit(10)) == 0, _card(value, key))
+    new = new.when(whole(CARD) & value.rlike("[ -]"), _card_within(value, key))
     return F.coalesce(new, value)
 
 

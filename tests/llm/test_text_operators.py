@@ -227,6 +227,15 @@ def test_pseudonyms_keep_their_format(spark):
     assert sorted(r.n for r in numbers.collect()) == list(range(17 * 43))
 
 
+def test_card_numbers_with_digits_beside_them(spark):
+    # Made-up card numbers.
+    texts = ["4111 1111 1111 1111 12/27", "4845168114407329 123", "27 4111-1111-1111-1111", "4845168114407320 123"]
+    got = [r.text for r in pseudonyms.pseudonymise(docs(spark, texts), "secret").orderBy("doc_id").collect()]
+    assert "4111 1111 1111 1111" not in got[0] and got[0].endswith(" 12/27") and len(got[0]) == len(texts[0])
+    assert "4845168114407329" not in got[1] and got[1].endswith(" 123")
+    assert "4111-1111-1111-1111" not in got[2] and got[2].startswith("27 ") and got[3] == texts[3]
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_stages_take_empty_and_odd_tables(spark, tmp_path, rows):
     spark.createDataFrame([("1", None), (None, "w1 w2")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
