@@ -107,6 +107,13 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes.values()))
 
 
+def test_texts_that_share_an_id_are_all_kept(spark):
+    texts = [words(80, 8000 + i) for i in range(6)]
+    table = spark.createDataFrame([(i, t) for i, t in zip([7, 7, None, None, 8, 9], texts)] + [(7, texts[5])],
+                                  "doc_id long, text string")
+    assert sorted(r.text for r in near_duplicates.keep_one(table).collect()) == sorted(texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     errors = []
     for i in range(40):
