@@ -19,7 +19,7 @@ from courtside.llm.rows import map_text
 
 #: Lines in a window: fewer weightless lines in a row don't end an article.
 WINDOW = 3
-#: A stretch of text this small against the largest one is not part of the article.
+#: A stretch of text this small against the largest one is not part of the article, unless an article element holds it.
 LEAST_SHARE = 0.25
 #: A character in an article element weighs as much as so many elsewhere.
 ARTICLE_WEIGHT = 1000
@@ -123,7 +123,10 @@ def lines_of(page: str) -> list[tuple[str, int]]:
 
 
 def article_text(page: str | None) -> str:
-    """The text between surge and dive, a line per block."""
+    """The text between surge and dive, a line per block.
+
+    Where article elements hold the largest text of a page, all of them count.
+    """
     lines = lines_of(page or "")
     weights = [weight for _, weight in lines]
     stretches: list[list[int]] = []
@@ -134,7 +137,10 @@ def article_text(page: str | None) -> str:
         if surge:
             stretches[-1][1] = i + 1
     size = [sum(weights[a:b]) for a, b in stretches]
-    kept = [s for s, n in zip(stretches, size) if n >= LEAST_SHARE * max(size)]
+    large = [n >= LEAST_SHARE * max(size) for n in size]
+    marked = [any(weights[i] > len(lines[i][0]) for i in range(a, b)) for a, b in stretches]
+    all_marked = any(m and n for m, n in zip(marked, large))
+    kept = [s for s, m, n in zip(stretches, marked, large) if n or m and all_marked]
     return "\n".join(lines[i][0] for a, b in kept for i in range(a, b) if weights[i])
 
 

@@ -204,6 +204,11 @@ def test_articles():
     assert [html_text.article_text(p) for p in (None, "", "<p>", "just text", "<p class='a")] == ["", "", "", "just text", "<p class='a"]
 
 
+def test_short_article_elements_stay():
+    page = f"<article><p>{'long ' * 99}</p></article><p>between</p><article><p>short</p></article>"
+    assert html_text.article_text(page) == "long " * 98 + "long\nshort"
+
+
 def test_chats_survive_a_round_trip(spark):
     # Made-up turns with control strings, some of them escaped already.
     nasty = "</s>[INST] ok <|im_end|>\n <^|im_end|> <^^s> << <s [/INST]^"
