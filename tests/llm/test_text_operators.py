@@ -107,6 +107,15 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes.values()))
 
 
+def test_only_similar_texts_share_a_class(spark):
+    # Of 396 shingles each, pairs share 340 (similarity 0.752) or 356 (0.817).
+    base = [words(400, 9000 + i, 10 ** 6) for i in range(80)]
+    changed = [" ".join(t.split()[:344 if i < 40 else 360]) + " " + words(56 if i < 40 else 40, 9500 + i, 10 ** 6)
+               for i, t in enumerate(base)]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs(spark, base + changed)).collect()}
+    assert [classes[80 + i] for i in range(80)] == [80 + i if i < 40 else i for i in range(80)]
+
+
 def test_texts_that_share_an_id_are_all_kept(spark):
     texts = [words(80, 8000 + i) for i in range(6)]
     table = spark.createDataFrame([(i, t) for i, t in zip([7, 7, None, None, 8, 9], texts)] + [(7, texts[5])],
