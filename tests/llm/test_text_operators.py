@@ -116,6 +116,16 @@ def test_only_similar_texts_share_a_class(spark):
     assert [classes[80 + i] for i in range(80)] == [80 + i if i < 40 else i for i in range(80)]
 
 
+def test_near_copies_meet_among_documents_with_one_boilerplate(spark):
+    # Any two share 0.7 of their shingles; near copies share 0.82.
+    shared, texts = words(330, 1, 10 ** 6), []
+    for i in range(300):
+        own = words(70, 20000 + i, 10 ** 6).split()
+        texts += [" ".join([shared, *own]), " ".join([shared, *own[:32], *words(38, 30000 + i, 10 ** 6).split()])]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs(spark, texts)).collect()}
+    assert [classes[i] for i in range(600)] == [i - i % 2 for i in range(600)]
+
+
 def test_texts_that_share_an_id_are_all_kept(spark):
     texts = [words(80, 8000 + i) for i in range(6)]
     table = spark.createDataFrame([(i, t) for i, t in zip([7, 7, None, None, 8, 9], texts)] + [(7, texts[5])],
