@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from courtside.llm import (decontamination, html_text, language, line_dedup, mixing, near_duplicates, pseudonyms,
-                           substrings)
+from courtside.llm import (decontamination, html_text, language, line_dedup, mixing, near_duplicates, neighbours,
+                           pseudonyms, substrings, whitening)
 
 #: Session setting with the secret key of pseudonyms. Set your own: without it, anyone can undo them.
 PSEUDONYM_KEY = "spark.courtside.pseudonymKey"
@@ -65,3 +65,21 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with personal numbers, dates and addresses replaced by pseudonyms."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "no key set"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along each of the sixteen strongest components, with how much these explain."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("x"))
+    vectors = vectors.where("x is not null")
+    model = whitening.fit(vectors, "x")
+    explained = F.array(*(F.lit(float(v / model.total_variance) if v else 0.0) for v in model.variances))
+    return whitening.whiten(vectors, "x", model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).cast("double").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding, among all of them."""
+    found = neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
