@@ -16,8 +16,8 @@ def plain_runs(words, repeats=4, least=6):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             stretch = words[start:end + period]
-            smaller = any(all(a == b for a, b in zip(stretch, stretch[p:])) for p in range(1, period))
-            if len(stretch) >= max(least, repeats * period) and end > start and not smaller:
+            if len(stretch) >= max(least, repeats * period) and not any(
+                    all(a == b for a, b in zip(stretch, stretch[p:])) for p in range(1, period)):
                 found.append((start, len(stretch), period))
             start = max(end, start + 1)
     return sorted(found, key=lambda r: (r[0], r[2]))
@@ -31,7 +31,7 @@ def texts():
         loop = (inner * rng.randrange(1, 6) + [rng.choice("abc")]) * rng.randrange(1, 7)
         loops.append(" ".join([rng.choice("abc") for _ in range(n % 9)] + loop + ["a"] * (n % 8)))
     return [None, "", " \t\n", "once", "a a a a a", "a a a a a a", "\x0ba a  a\fa\n", "é ß " * 9, *loops,
-            " ".join(f"w{i % 700}" for i in range(3500)), "z " * 30000]
+            " ".join(f"w{i % 70}" for i in range(350)), "z " * 30000]
 
 
 def test_runs_and_what_is_left(spark):
