@@ -126,6 +126,30 @@ def test_near_copies_meet_among_documents_with_one_boilerplate(spark):
     assert [classes[i] for i in range(600)] == [i - i % 2 for i in range(600)]
 
 
+def test_classes_agree_with_a_comparison_of_all_pairs(spark):
+    texts = []
+    for i in range(60):  # made-up copies, each with another part of its words changed
+        base = words(24 + 2 * i, 40000 + i).split()
+        for j in range(4):
+            at = random.Random(4 * i + j).randrange(len(base))
+            texts.append(" ".join(base[:at] + ["new"] * (j * i % 5) + base[at + j * i % 7:]))
+    bags = [collections.Counter(zip(*(t.split()[j:] for j in range(5)))) for t in texts]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if sum((bags[a] & bags[b]).values()) >= 0.8 * sum((bags[a] | bags[b]).values()):
+                old, new = max(expected[a], expected[b]), min(expected[a], expected[b])
+                expected = [new if c == old else c for c in expected]
+    assert 80 < len(set(expected)) < 200
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs(spark, texts)).collect()}
+    assert [classes[i] for i in range(len(texts))] == expected
+
+
+def test_documents_without_language_labels_stay(spark):
+    table = docs(spark, ["some words here", "andere Worte dort", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_languages(spark, table, "").count() == 3
+
+
 def test_texts_that_share_an_id_are_all_kept(spark):
     texts = [words(80, 8000 + i) for i in range(6)]
     table = spark.createDataFrame([(i, t) for i, t in zip([7, 7, None, None, 8, 9], texts)] + [(7, texts[5])],
