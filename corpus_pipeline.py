@@ -27,7 +27,13 @@ def _same_columns(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a language: no text, no letters, or a jumble of languages."""
+    """Drops documents without a language: no text, no letters, or a jumble of languages.
+
+    Languages are learned from the documents' own labels. Without any label
+    nothing can be told apart, and every document stays.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
     found = language.identify(docs.withColumn("lang_text", F.col("text")), language.learn(docs), text="lang_text")
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
     return kept.select(docs.columns)
