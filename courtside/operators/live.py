@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.json import TEXT_MAP, one_value
 from courtside.functions.text import fact_sheet, strip_ws, truthy
-from courtside.functions.time import clock_display
+from courtside.functions.time import clock_display, utc_instant
 
 # Game assigned to actions that carry no game id at all.
 DEFAULT_GAME_ID = "0022300650"
@@ -44,16 +44,17 @@ def decode_live(raw: DataFrame) -> DataFrame:
 
 def team_lookup(boxscore_docs: DataFrame) -> DataFrame:
     """Home and away names and tricodes per game, from each game's earliest
-    boxscore fetch that is a JSON object (ties: smaller raw_content)."""
+    boxscore fetch that is a JSON object (ties: smaller raw_content), and
+    landed_at, when that fetch landed."""
     docs = boxscore_docs.select("game_id", "raw_content", "ingested_at").where(
         F.from_json("raw_content", TEXT_MAP).isNotNull()
     )
     first = docs.groupBy("game_id").agg(
-        F.min_by("raw_content", F.struct("ingested_at", "raw_content")).alias("raw_content")
-    )
+        F.min(F.struct("ingested_at", "raw_content")).alias("first")
+    ).select("game_id", "first.*")
     team = "struct<teamCity:string,teamName:string,teamTricode:string>"
     parsed = first.select(
-        "game_id",
+        "game_id", "ingested_at",
         F.from_json("raw_content", f"struct<game:struct<homeTeam:{team},awayTeam:{team}>>")
         .getField("game").alias("g"),
     )
@@ -70,6 +71,7 @@ def team_lookup(boxscore_docs: DataFrame) -> DataFrame:
         name("awayTeam", BLANK_AWAY).alias("away_name"),
         F.coalesce(F.col("g.homeTeam.teamTricode"), F.lit(DEFAULT_HOME_TRICODE)).alias("home_tricode"),
         F.coalesce(F.col("g.awayTeam.teamTricode"), F.lit(DEFAULT_AWAY_TRICODE)).alias("away_tricode"),
+        utc_instant(F.col("ingested_at").cast("string")).alias("landed_at"),
     )
 
 
@@ -136,3 +138,20 @@ def enrich_live(decoded: DataFrame, lookup: DataFrame,
     joined = rows.join(names, "game_id", "left")
     extra = keep or []
     return joined.select(*POSITION, *extra, *enrich_columns())
+
+
+def enrich_as_landed(decoded: DataFrame, boxscores: DataFrame,
+                     default_game_id: str = DEFAULT_GAME_ID) -> DataFrame:
+    """Enriched events with the team names that had landed when each event came.
+
+    Broker time decides, not the time of this run, so an event gets the same
+    names however often and in whatever batches it is read. ``named`` tells
+    whether a boxscore gave them. Only the boxscores of these events' games
+    are parsed.
+    """
+    rows = with_game_id(keep_described(decoded), default_game_id)
+    names = team_lookup(boxscores.join(rows.select("game_id").distinct(), "game_id", "left_semi"))
+    in_time = F.coalesce(F.col("landed_at") <= F.col("timestamp"), F.lit(False))
+    joined = rows.join(names, "game_id", "left").withColumn("named", in_time)
+    joined = joined.withColumns({c: F.when(F.col("named"), F.col(c)) for c in ("home_name", "away_name")})
+    return joined.select(*POSITION, "timestamp", *enrich_columns(), "named")

@@ -147,7 +147,7 @@ def dashboard_selection(spark: SparkSession, root: str, season: str | None = Non
 # --- live (batch forms) -----------------------------------------------------
 
 def team_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return live.team_lookup(tables.boxscore_docs(spark, root))
+    return live.team_lookup(tables.boxscore_docs(spark, root)).drop("landed_at")
 
 
 def decode_live(spark: SparkSession, root: str) -> DataFrame:

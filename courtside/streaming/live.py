@@ -21,6 +21,7 @@ offset, timestamp, timestampType``); both are rate-limited per micro-batch.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,10 +133,42 @@ def start_publish(enriched: DataFrame, sink: dict, checkpoint: str, trigger: dic
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def run_live(spark: SparkSession, source: LiveSource, lookup: DataFrame, out_root: str,
+def start_naming(raw: DataFrame, boxscores: Callable[[], DataFrame], sink: dict, checkpoint: str,
+                 trigger: dict) -> StreamingQuery:
+    """Publish enriched events, and learn team names while doing so.
+
+    A table joined to a stream stays as it was when the stream started. Here
+    each micro-batch calls ``boxscores`` for the documents that have landed by
+    then, so games that start later get their names without a restart. Sinks
+    are those of :func:`start_publish`, or Parquet files with all columns
+    (``{'kind': 'events', 'path': ...}``). Files go to a folder per
+    micro-batch, which a batch that runs again after a crash replaces.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read once for its games and once for its events
+        events = live.enrich_as_landed(live.decode_live(batch), boxscores())
+        if sink["kind"] == "kafka":
+            (published_messages(events).select("key", "value").write.format("kafka")
+             .options(**sink.get("options", {})).option("topic", sink["topic"]).save())
+        else:
+            path = os.path.join(sink["path"], f"batch_id={batch_id}")
+            if sink["kind"] == "events":
+                events.write.mode("overwrite").parquet(path)
+            else:
+                published_messages(events).write.mode("overwrite").option("timestampFormat", JSON_TS_FORMAT).json(path)
+        batch.unpersist()
+
+    return raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def run_live(spark: SparkSession, source: LiveSource, lookup: DataFrame | Callable[[], DataFrame], out_root: str,
              trigger: dict | None = None, publish_sink: dict | None = None) -> dict:
     """Start the archive and the enrich-and-publish queries.
 
+    ``lookup`` is the table of team names, which then stays as it is, or a
+    function that reads the landed boxscores, which a long-running job needs
+    to name games that start later (see :func:`start_naming`).
+
     ``out_root`` receives ``archive/``, ``published/`` (file sink) and one
     checkpoint per query under ``_checkpoints/``. ``trigger`` defaults to
     ``availableNow`` (drain what is there, then stop); pass
@@ -143,12 +176,14 @@ def run_live(spark: SparkSession, source: LiveSource, lookup: DataFrame, out_roo
     """
     trig = trigger or {"availableNow": True}
     raw = read_live(spark, source)
-    dim = materialised_lookup(lookup)
     sink = publish_sink or {"kind": "files", "path": os.path.join(out_root, "published")}
     archive = start_archive(raw, os.path.join(out_root, "archive"),
                             os.path.join(out_root, "_checkpoints", "archive"), trig)
-    publish = start_publish(enriched_stream(raw, dim), sink,
-                            os.path.join(out_root, "_checkpoints", "publish"), trig)
+    checkpoint = os.path.join(out_root, "_checkpoints", "publish")
+    if callable(lookup):
+        publish = start_naming(raw, lookup, sink, checkpoint, trig)
+    else:
+        publish = start_publish(enriched_stream(raw, materialised_lookup(lookup)), sink, checkpoint, trig)
     return {"archive": archive, "publish": publish}
 
 

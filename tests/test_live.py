@@ -184,3 +184,32 @@ def test_narration_fallback_and_history(spark):
     out = list(fn(("g1",), iter([df.toPandas()]), st))[0]
     assert out["narration"][0] == cm.FALLBACK_LINE and bool(out["failed"][0])
     assert json.loads(st.v[1]) == [cm.FALLBACK_LINE]
+
+
+def test_games_are_named_once_their_boxscore_lands(spark, tmp_path):
+    topic, landed, out = str(tmp_path / "topic"), str(tmp_path / "boxscores"), str(tmp_path / "events")
+    doc = json.dumps({"game": {"homeTeam": {"teamCity": "Gorvi", "teamName": "Comets"}, "awayTeam": {"teamName": "Owls"}}})
+
+    def land(offset, game, seconds):
+        message = _msg(offset, game, {"actionNumber": offset}, seconds=seconds)
+        spark.createDataFrame([message], schemas.LIVE_MESSAGES).write.mode("append").parquet(topic)
+
+    def boxscore(game, seconds):
+        at = (T0 + dt.timedelta(seconds=seconds)).replace(tzinfo=None)
+        spark.createDataFrame([(game, doc, at)], schemas.BOXSCORE_DOCS).write.mode("append").parquet(landed)
+
+    boxscore("g1", -60)
+    land(1, "g1", 10)
+    land(2, "g3", 20)
+    query = sl.start_naming(sl.read_live(spark, sl.LiveSource(path=topic)),
+                            lambda: spark.read.schema(schemas.BOXSCORE_DOCS).parquet(landed),
+                            {"kind": "events", "path": out}, str(tmp_path / "checkpoint"), {"processingTime": "0 seconds"})
+    query.processAllAvailable()
+    boxscore("g3", 30)
+    land(3, "g3", 40)
+    land(4, "g3", 25)  # older than the boxscore, but delivered late
+    query.processAllAvailable()
+    query.stop()
+    found = {r.offset: (r.game_name, r.named) for r in spark.read.parquet(out).collect()}
+    named, unnamed = ("Gorvi Comets vs Owls", True), ("Equipo Local vs Equipo Visitante", False)
+    assert found == {1: named, 2: unnamed, 3: named, 4: unnamed}
