@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.json import lenient_long
+from courtside.functions.json import game_actions, lenient_long, lower_keys
 from courtside.functions.time import REGULATION_PERIOD_SECONDS, clock_seconds, period_seconds
 from courtside.operators.box_score import points_value
 from courtside.operators.pbp import explode_actions, field
@@ -21,13 +21,18 @@ from courtside.sources.bronze import latest_usable_fetch
 def game_timeline(docs: DataFrame) -> DataFrame:
     """Actions in game order with seconds left and elapsed in the period.
 
-    Order: period ascending (missing is 1), seconds left descending (a
-    missing clock counts as a full period), action number ascending (missing
-    is 0), then position in the document.
+    Order: period ascending (missing is 1), seconds left descending (an
+    action without a clock counts as at the start of a full period, one whose
+    clock is null as at the end), action number ascending (missing is 0), then
+    position in the document.
     """
-    acts = explode_actions(latest_usable_fetch(docs))
+    fetches = latest_usable_fetch(docs)
+    # Parsed actions don't tell a null clock from none; the documents that have either are looked at again.
+    unclear = F.exists("actions", lambda a: a["clock"].isNull())
+    given = F.transform(game_actions(F.col("raw_content")), lambda m: F.array_contains(lower_keys(m), "clock"))
+    acts = explode_actions(fetches.withColumn("clock_given", F.when(unclear, given)), ["clock_given"])
     clock = field("clock")
-    clock_present = clock.isNotNull()
+    clock_present = clock.isNotNull() | F.coalesce(F.get("clock_given", F.col("pos")), F.lit(False))
     left = clock_seconds(clock)
     period = F.coalesce(lenient_long(field("period")), F.lit(1).cast("bigint"))
     number = lenient_long(field("actionnumber"))

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from courtside import schemas
 from courtside.functions.text import fact_sheet
-from courtside.operators import dimensions, live, quality, serving, timeline
+from courtside.operators import dimensions, live, quality, serving, standings, timeline
 from courtside.operators.box_score import box_score as _box_score
+from courtside.operators.court_time import court_time as players_on_court
 from courtside.operators.pbp import clean_pbp
 from courtside.plans import jobs
 from courtside.session import new_run_dir
 from courtside.sinks import lake as lk
 from courtside.sources import bronze, tables
+from courtside.streaming import followers
 
 # --- gold and the dashboard -------------------------------------------------
 
@@ -33,6 +35,11 @@ def gold(spark: SparkSession, root: str, corrected: bool = False) -> DataFrame:
     return _box_score(tables.pbp_docs(spark, root), corrected=corrected)
 
 
+def stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold, worked out once and stored in the work folder: the reads of a dashboard query parse no documents."""
+    return lk.stage(gold(spark, root), new_run_dir(spark, "gold"))
+
+
 def newest_season(g: DataFrame) -> str | None:
     return g.where(F.col("season").isNotNull()).agg(F.max("season")).first()[0]
 
@@ -65,6 +72,10 @@ def game_flow(spark: SparkSession, root: str) -> DataFrame:
     return timeline.game_flow(tables.pbp_docs(spark, root))
 
 
+def court_time(spark: SparkSession, root: str) -> DataFrame:
+    return players_on_court(tables.pbp_docs(spark, root))
+
+
 def season_averages(spark: SparkSession, root: str) -> DataFrame:
     return serving.season_averages(gold(spark, root))
 
@@ -79,31 +90,31 @@ def season_list(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_summary(spark: SparkSession, root: str, season: str | None = None,
                       day: dt.date | None = None) -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     return serving.selection_summary(g, season or newest_season(g), day)
 
 
 def game_list(spark: SparkSession, root: str, season: str | None = None,
               day: dt.date | None = None) -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     return serving.game_list(g, season or newest_season(g), day)
 
 
 def season_leaderboard(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     return serving.season_leaderboard(g, season or newest_season(g))
 
 
 def day_leaderboard(spark: SparkSession, root: str, season: str | None = None,
                     day: dt.date | None = None) -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     s = season or newest_season(g)
     return serving.day_leaderboard(g, s, day or latest_day(g, s))
 
 
 def game_leaderboard(spark: SparkSession, root: str, season: str | None = None,
                      game_id: str | None = None) -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     s = season or newest_season(g)
     if game_id is None:
         first = serving.game_list(g, s).where("position = 1").first()
@@ -112,13 +123,13 @@ def game_leaderboard(spark: SparkSession, root: str, season: str | None = None,
 
 
 def top_scorer_against(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     return serving.top_scorer_against(g, season or newest_season(g))
 
 
 def search_players(spark: SparkSession, root: str, season: str | None = None,
                    pattern: str = "an") -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     return serving.search_players(g, season or newest_season(g), pattern)
 
 
@@ -132,7 +143,7 @@ def player_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_players(spark: SparkSession, root: str, season: str | None = None,
                     picks: list[int] | None = None) -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     return serving.compare_players(g, season or newest_season(g),
                                    picks if picks is not None else [1, 3, 2, 5, 8])
 
@@ -140,7 +151,7 @@ def compare_players(spark: SparkSession, root: str, season: str | None = None,
 def dashboard_selection(spark: SparkSession, root: str, season: str | None = None,
                         day: dt.date | None = None, game_id: str | None = None,
                         pattern: str = "") -> DataFrame:
-    g = gold(spark, root)
+    g = stored_gold(spark, root)
     return serving.dashboard_selection(g, season or newest_season(g), day, game_id, pattern)
 
 
@@ -170,6 +181,10 @@ def live_fact_sheets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_live(spark: SparkSession, root: str) -> DataFrame:
+    return followers.reconcile(followers.live_actions(tables.live_messages(spark, root)), tables.pbp_docs(spark, root))
+
+
 # --- schedules, catalog, snapshots, quality ---------------------------------
 
 def flatten_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -199,6 +214,10 @@ def game_catalog(spark: SparkSession, root: str, seasons: list[str] | None = Non
     return dimensions.game_catalog(logs, seasons if seasons is not None else _seasons_of(logs))
 
 
+def daily_standings(spark: SparkSession, root: str) -> DataFrame:
+    return standings.daily_standings(tables.game_logs(spark, root))
+
+
 def game_coverage(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.game_coverage(tables.schedule_docs(spark, root), tables.game_logs(spark, root),
                                     tables.pbp_docs(spark, root))
@@ -309,6 +328,11 @@ def upsert_box_scores(spark: SparkSession, root: str) -> DataFrame:
     return lk.read_lake_table(spark, lake, lk.GOLD_BOX_SCORE).distinct()
 
 
+def serve_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """What the dashboard shows after each day's load."""
+    return jobs.serve_dashboard(spark, new_run_dir(spark, "lake"), tables.pbp_docs(spark, root))
+
+
 def widen_gold(spark: SparkSession, root: str, since: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
     """Gold that gains a count of fouls with the loads from ``since`` on."""
     lake = new_run_dir(spark, "lake")

@@ -19,8 +19,10 @@ date moved), while leaving other keys in the same partitions alone. A plain
 dynamic partition overwrite cannot do that, so :func:`replace_keyed`:
 
 1. finds the touched partitions: those of the incoming rows plus those that
-   hold stored rows of the incoming keys (a semi join; only the partition
-   values, bounded by the number of dates, reach the driver);
+   hold stored rows of the incoming keys. Where the key doesn't name its
+   partition, an index tells: a small table under ``_places`` with each key and
+   the partitions it was ever stored in. The stored rows are not searched, and
+   only partition values, bounded by the number of dates, reach the driver;
 2. reads only those partitions (partition pruning), drops the stored rows of
    the incoming keys with an anti join and adds the incoming rows;
 3. writes the result to a staging folder of this run, then overwrites the
@@ -184,6 +186,44 @@ def _partition_dir(root: str, partition_cols: list[str], vals: tuple) -> str:
     return os.path.join(root, *parts)
 
 
+def _places_path(lake: str, table: str) -> str:
+    return os.path.join(lake, "_places", table)
+
+
+def _places(spark: SparkSession, lake: str, table: str) -> DataFrame:
+    """The index of a table: its keys and the partitions that may hold their rows.
+
+    A table stored without an index gets one here, from its rows.
+    """
+    schema, partition_cols, key_cols = TABLES[table]
+    columns = [*key_cols, *(c for c in partition_cols if c not in key_cols)]
+    path = _places_path(lake, table)
+    if not exists(spark, path):
+        read_lake_table(spark, lake, table).select(columns).distinct().write.parquet(path)
+    return spark.read.schema(StructType([schema[c] for c in columns])).parquet(path)
+
+
+def _touched_partitions(lake: str, table: str, new_rows: DataFrame) -> list[tuple]:
+    """Partitions of ``new_rows`` and of stored rows with the same keys.
+
+    New places join the index ahead of the data. After a crash between the
+    two, the index names a partition too many, which does no harm.
+    """
+    _, partition_cols, key_cols = TABLES[table]
+    touched = new_rows.select(partition_cols)
+    if not set(partition_cols) <= set(key_cols):
+        places = _places(new_rows.sparkSession, lake, table)
+        now = new_rows.select(places.columns).distinct()
+        more = now.subtract(places)
+        touched = touched.union(places.join(now, key_cols, "left_semi").select(partition_cols))
+        rows = touched.distinct().collect()
+        if not more.isEmpty():
+            more.coalesce(1).write.mode("append").parquet(_places_path(lake, table))
+    else:
+        rows = touched.distinct().collect()
+    return [tuple(r) for r in rows]
+
+
 def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
                   staged: bool = False, rows: int | None = None) -> int:
     """Replace every stored row of ``incoming``'s keys with ``incoming``'s rows.
@@ -215,13 +255,7 @@ def replace_keyed(lake: str, table: str, incoming: DataFrame, combine=None,
 
         stored = read_lake_table(spark, lake, table)
         keys = new_rows.select(*key_cols).distinct()
-        touched_rows = (
-            stored.join(keys, key_cols, "left_semi").select(*partition_cols)
-            .unionByName(new_rows.select(*partition_cols))
-            .distinct()
-            .collect()
-        )
-        touched = [tuple(r[c] for c in partition_cols) for r in touched_rows]
+        touched = _touched_partitions(lake, table, new_rows)
         old = stored.where(_partition_filter(partition_cols, touched))
         if combine is None:
             merged = old.join(keys, key_cols, "left_anti").unionByName(new_rows)

@@ -35,7 +35,7 @@ def latest_game_documents(docs: DataFrame) -> DataFrame:
     Columns: game_id, fetches, unusable, latest_ingested_at, actions, season.
     """
     rated = with_usability(docs.select("game_id", "season", "raw_content", "ingested_at"))
-    order = F.struct("ingested_at", "raw_content")
+    order = F.struct("ingested_at", "raw_content", "season")
     best = F.max_by(
         F.struct("ingested_at", "n_actions", "season"),
         F.when(F.col("usable"), order),

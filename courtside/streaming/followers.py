@@ -1,5 +1,5 @@
 """What readers of the live topic ask for: one game by name, a running box
-score, and how far enrichment lags behind.
+score, how far enrichment lags behind, and what the stream got wrong.
 
 The streams only write events once, through checkpointed sinks, so a stop or a
 restart neither loses nor repeats any. Games, scores and names are worked out
@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.functions.json import ACTION_STRUCT, TEXT_MAP, number_text, one_value
+from courtside.functions.json import ACTION_STRUCT, TEXT_MAP, lenient_long, number_text, one_value
 from courtside.functions.text import first_given
 from courtside.operators import live
 from courtside.operators.box_score import box_score_from_silver
-from courtside.operators.pbp import actions_to_silver
+from courtside.operators.pbp import actions_to_silver, explode_actions, field
 from courtside.operators.ranking import with_position
+from courtside.sources.bronze import latest_usable_fetch
 
 #: A message that arrives within this time counts as on time.
 ON_TIME_MS = 1000
@@ -65,6 +66,39 @@ def live_box_score(actions: DataFrame) -> DataFrame:
     return box_score_from_silver(once).drop("game_date", "season", "plus_minus")
 
 
+def reconcile(live: DataFrame, docs: DataFrame) -> DataFrame:
+    """Which actions of each game the live stream lost, added or altered.
+
+    ``live`` holds the actions of :func:`live_actions`, of which the last with
+    a number counts, and ``docs`` the landed play-by-play. Per game: how many
+    actions either side has, and the numbers that only the document has
+    (``missing``), that only the stream has (``extra``), and on which they
+    differ in type, shot result, player or team (``changed``).
+    """
+    def facts(kind: Column, result: Column, person: Column, team: Column) -> Column:
+        return F.struct(F.lower(kind).alias("kind"), F.lower(result).alias("result"), person.alias("person"),
+                        team.alias("team"))
+
+    number = number_text(field("actionnumber")).try_cast("bigint")
+    official = explode_actions(latest_usable_fetch(docs)).where(number.isNotNull()).groupBy(
+        "game_id", number.alias("number")).agg(F.max_by(facts(
+            field("actiontype"), field("shotresult"), lenient_long(field("personid")), field("teamtricode")),
+            "pos").alias("official"))
+    streamed = live.groupBy("game_id", F.col("actionnumber").alias("number")).agg(F.max_by(facts(
+        *map(F.col, ("actiontype", "shotresult", "personid", "teamtricode"))),
+        F.struct("timestamp", "partition", "offset")).alias("live"))
+    both = official.join(streamed, ["game_id", "number"], "full_outer")
+
+    def numbers(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col("number"))))
+
+    has_official, has_live = F.col("official").isNotNull(), F.col("live").isNotNull()
+    return both.groupBy("game_id").agg(
+        F.count("official").alias("official"), F.count("live").alias("live"),
+        numbers(~has_live).alias("missing"), numbers(~has_official).alias("extra"),
+        numbers(has_official & has_live & ~F.col("official").eqNullSafe(F.col("live"))).alias("changed"))
+
+
 def record_latency(enriched: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Writes, for each micro-batch with events, how long they took from the
     broker to here. A batch that runs again replaces its own row."""
