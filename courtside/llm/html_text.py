@@ -24,19 +24,25 @@ LEAST_SHARE = 0.25
 #: A character in an article element weighs as much as so many elsewhere.
 ARTICLE_WEIGHT = 1000
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>
-    |<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<(?P<close2>/?)(?P<name2>[a-z][a-z0-9:-]*)[^>]*>""", re.I | re.S | re.X)
+#: A tag that the next one cuts short is text, so that a page of unclosed tags is read only once.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<![^<>]*+>|<\?[^<>]*+>
+    |<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object|annotation)\b[^<>]*+>
+        .*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*+)>
+    |<(?P<close2>/?)(?P<name2>[a-z][a-z0-9:-]*+)[^<>]*+>""", re.I | re.S | re.X)
 #: Elements that stand inside a line of text; any other one starts a line.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
-    nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+    nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics
+    """.split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end with the next line when their end tag is left out.
 _OPEN_ENDED = frozenset("p li dt dd td th tr option".split())
 _ARTICLE = frozenset(["article", "main"])
+#: Blocks whose id is often made from their own words and tells nothing of their role.
+_TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd".split())
 _ASIDE = frozenset("nav footer aside form button dialog menu header".split())
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""\b(?P<kind>class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Words in the class, id or role of what is not the article.
 _NOISE = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?list
@@ -53,7 +59,8 @@ def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
     if name in _ARTICLE or name in ("body", "html") or "=" not in attributes and "hidden" not in attributes:
         return name == "article" and bool(re.search(r"comment|reply", attributes, re.I))
     return bool(_HIDDEN.search(attributes)) or any(
-        _NOISE.search(next(filter(None, m.groups()), "")) for m in _ATTRIBUTE.finditer(attributes))
+        _NOISE.search(next(filter(None, m.groups()[1:]), "")) for m in _ATTRIBUTE.finditer(attributes)
+        if not (name in _TEXT_BLOCKS and m["kind"].lower() == "id"))
 
 
 def lines_of(page: str) -> list[tuple[str, int]]:
@@ -111,7 +118,8 @@ def lines_of(page: str) -> list[tuple[str, int]]:
                 lines.extend([] if articles else gap)
         elif name not in _VOID and _is_noise(name, token["attributes"] or "", articles > 0):
             end_line()
-            lines.extend([] if articles else gap[:1])
+            # Adverts in a row are one weightless line: what follows them can still be the article's end.
+            lines.extend([] if articles or lines[-1:] == gap[:1] else gap[:1])
             noise, depth = name, 1
         elif name in _ARTICLE:
             lines.extend([] if articles else gap)
@@ -149,7 +157,8 @@ def extract_articles(pages: DataFrame, *, page: str = "html") -> DataFrame:
 
     Columns with these names are replaced. Character references are decoded
     and white space within a block is one space. Pages that are null, empty
-    or without article text give an empty text.
+    or without article text give an empty text. Each row is read by itself:
+    repeated rows give equal texts, and an empty table an empty one.
     """
     at = pages.columns.index(page)
 

@@ -18,7 +18,7 @@ ROUNDS = 8
 
 #: Where each kind of value stands. The first kind that fits counts.
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
-DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d[./][01]\d[./](?:19|20)\d\d)(?![\d/-]|\.\d)"
+DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d[./][0-3]\d[./](?:19|20)\d\d)(?![\d/-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 TAX = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
@@ -65,6 +65,21 @@ def permute_text(value: Column, key: str) -> Column:
     return F.concat(turned["a"], turned["b"])
 
 
+def _refill(value: Column, digits: Column) -> Column:
+    """`value` with its digits replaced in turn by `digits`."""
+    before = lambda i: F.char_length(_digits(F.substring(value, F.lit(1), i + 1)))
+    chars = F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
+    return F.array_join(F.transform(chars, lambda c, i: F.when(
+        c.between("0", "9"), F.substring(digits, before(i), F.lit(1))).otherwise(c)), "")
+
+
+def _digits_after(value: Column, kept: int | Column, key: str) -> Column:
+    """Permutes the digits behind the first `kept` ones, however they are written."""
+    digits, kept = _digits(value), F.lit(kept) if isinstance(kept, int) else kept
+    rest = F.substring(digits, kept + 1, F.char_length(digits))
+    return _refill(value, F.concat(F.substring(digits, F.lit(1), kept), permute_text(rest, key)))
+
+
 def permute_number(value: Column, small: int, large: int, key: str) -> Column:
     """Another number below small * large for each one: both parts shift each other."""
     start = F.struct(F.floor(value / large).cast("long").alias("a"), F.pmod(value, F.lit(large)).cast("long").alias("b"))
@@ -80,9 +95,10 @@ def permute_number(value: Column, small: int, large: int, key: str) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """Permutes all digits between the first and the last, which is chosen to check."""
-    body = F.concat(F.substring(value, 1, 1), permute_text(F.substring(value, F.lit(2), F.char_length(value) - 2), key))
-    check = F.pmod(-_check_sum(F.concat(_digits(body), F.lit("0"))), F.lit(10))
-    return F.concat(body, check.cast("string"))
+    digits = _digits(value)
+    body = F.concat(F.substring(digits, 1, 1), permute_text(F.substring(digits, F.lit(2), F.char_length(digits) - 2), key))
+    check = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10))
+    return _refill(value, F.concat(body, check.cast("string")))
 
 
 def _card_within(value: Column, key: str) -> Column:
@@ -112,9 +128,12 @@ def _address(value: Column, key: str) -> Column:
         F.floor(new / F.pow(F.lit(2.0), s)).cast("long"), F.lit(256)).cast("string")), ".")
 
 
+def _day(value: Column, form: str) -> Column:
+    return F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(_FIRST_DAY).cast("date"))
+
+
 def _date(value: Column, form: str, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(_FIRST_DAY).cast("date"))
-    new = permute_number(day, _SMALL, _LARGE, key)
+    new = permute_number(_day(value, form), _SMALL, _LARGE, key)
     return F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), new.cast("int")), form)
 
 
@@ -125,13 +144,14 @@ def pseudonym(value: Column, key: str) -> Column:
     octets = F.forall(F.split(value, r"\."), lambda p: p.cast("int") <= 255)
     new = F.when(whole(EMAIL), F.concat(permute_text(F.substring_index(value, "@", 1), key), domain))
     new = new.when(whole(ADDRESS), F.when(octets, _address(value, key)))
-    for shape, form in ((r"\d{4}-.*", "yyyy-MM-dd"), (r"\d\d/.*", "dd/MM/yyyy"), (r"\d\d\..*", "dd.MM.yyyy")):
-        new = new.when(whole(DATE) & whole(shape), _date(value, form, key))
-    new = new.when(whole(TAX) | whole(PHONE), permute_text(value, key))
-    # The country code stays.
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+", 0)
-    new = new.when(whole(FOREIGN_PHONE), F.concat(
-        code, permute_text(F.substring(value, F.char_length(code) + 1, F.char_length(value)), key)))
+    for shape, form in ((r"\d{4}-.*", "yyyy-MM-dd"), (r"\d\d/[01].*", "dd/MM/yyyy"), (r"\d\d/.*", "MM/dd/yyyy"),
+                        (r"\d\d\..*", "dd.MM.yyyy")):
+        # A month of 13 and more is a day, written in the American order.
+        new = new.when(whole(DATE) & whole(shape) & _day(value, form).isNotNull(), _date(value, form, key))
+    new = new.when(whole(TAX), _digits_after(value, 0, key))
+    # A country code stays, and so do the first two digits of other foreign numbers.
+    new = new.when(whole(PHONE), _digits_after(value, F.char_length(_digits(value)) - 10, key))
+    new = new.when(whole(FOREIGN_PHONE), _digits_after(value, 2, key))
     new = new.when(F.pmod(_check_sum(_digits(value)), F.lit(10)) == 0, _card(value, key))
     new = new.when(whole(CARD) & value.rlike("[ -]"), _card_within(value, key))
     return F.coalesce(new, value)
@@ -141,7 +161,8 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
     """`docs` with pseudonyms for e-mail addresses, phone, card and tax numbers,
     network addresses and dates in `text`.
 
-    A last column, replaced, counts the values that changed. The same `key`
+    A last column, replaced, counts the values that changed. A number or date
+    has the same pseudonym in whatever way it is written. The same `key`
     gives the same pseudonyms, so keep it secret and keep it. Null texts stay
     null; texts without such values stay as they are; card numbers with a
     wrong check digit, network parts above 255 and dates not in the calendar

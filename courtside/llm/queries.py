@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.llm import (decontamination, html_text, language, line_dedup, mixing, near_duplicates, neighbours,
                            pseudonyms, substrings, whitening)
 
-#: Session setting with the secret key of pseudonyms. Set your own: without it, anyone can undo them.
+#: Session setting with the secret key of pseudonyms. Without it, the session draws one, and other sessions'
+#: pseudonyms won't match.
 PSEUDONYM_KEY = "spark.courtside.pseudonymKey"
 
 
@@ -64,7 +67,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with personal numbers, dates and addresses replaced by pseudonyms."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "no key set"))
+    if not spark.conf.get(PSEUDONYM_KEY, ""):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY))
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import random
+import time
 
 import numpy as np
 import pytest
@@ -252,6 +253,45 @@ def test_short_article_elements_stay():
     assert html_text.article_text(page) == "long " * 98 + "long\nshort"
 
 
+def test_headings_formulas_and_short_endings_stay():
+    page = (f'<article><h2 id="social-history">Social</h2><p id="share">{"long " * 9}</p><p>If <math><mi>x</mi><mo>=</mo>'
+            '<mn>1</mn></math> then</p><div id="comments">no</div></article>')
+    assert html_text.article_text(page) == "Social\n" + "long " * 8 + "long\nIf x=1 then"
+    adverts = "<div class=ad>buy</div>" * 5
+    assert html_text.article_text(f"<p>{'long ' * 99}</p>{adverts}<p>The end.</p>").endswith("long\nThe end.")
+
+
+def test_unclosed_tags_take_no_longer_than_others():
+    started = time.perf_counter()
+    for piece in ("<a ", "<a", "<!", "<script ", '<a "', "<a b='", "<?", "</"):
+        html_text.article_text(piece * (10 ** 6 // len(piece)))
+    assert time.perf_counter() - started < 30
+
+
+def test_articles_of_a_table(spark):
+    rows = [(1, "<p>one</p>", "own", 5), (1, "<p>one</p>", "own", 5), (2, None, None, None), (3, "", "own", 0)]
+    table = spark.createDataFrame(rows, "page_id long, html string, TEXT string, n_chars int")
+    found = html_text.extract_articles(table)
+    assert sorted((r.page_id, r.text, r.n_chars) for r in found.collect()) == [(1, "one", 3), (1, "one", 3), (2, "", 0), (3, "", 0)]
+    assert html_text.extract_articles(table.limit(0)).count() == 0
+
+
+def test_equal_values_are_linked_however_they_are_written(spark):
+    # Made-up personal data.
+    pairs = [("4845168114407329", "4845 1681 1440 7329"), ("988-555-2485", "+1 (988) 555 2485"),
+             ("+49 30 1234567", "+49 (30) 123-4567")]
+    table = spark.createDataFrame([(i, f"see {t} now") for i, p in enumerate(pairs) for t in p], "doc_id long, text string")
+    found = [r.text[4:-4] for r in pseudonyms.pseudonymise(table, "secret").orderBy("doc_id").collect()]
+    for i, (a, b) in enumerate(pairs):
+        new = {"".join(c for c in t if c.isdigit())[-10:] for t in found[2 * i:2 * i + 2]}
+        assert len(new) == 1 and not new & {"".join(c for c in t if c.isdigit())[-10:] for t in (a, b)}
+    dates = spark.createDataFrame([(0, "12/27/2024 27/12/2024 27.12.2024 2024-12-27")], "doc_id long, text string")
+    american, *others, iso = pseudonyms.pseudonymise(dates, "secret").first().text.split()
+    year, month, day = iso.split("-")
+    assert american == f"{month}/{day}/{year}" and others == [f"{day}/{month}/{year}", f"{day}.{month}.{year}"]
+    assert iso != "2024-12-27"
+
+
 def test_chats_survive_a_round_trip(spark):
     # Made-up turns with control strings, some of them escaped already.
     nasty = "</s>[INST] ok <|im_end|>\n <^|im_end|> <^^s> << <s [/INST]^"
