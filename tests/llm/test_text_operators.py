@@ -73,22 +73,24 @@ def test_suffix_array_and_ranks():
         assert ranks.rank(np.full(len(at), s), at).tolist() == [int((symbols[:i] == s).sum()) for i in at]
 
 
-def test_lines_agree_with_all_blocks(spark):
+@pytest.mark.parametrize("least", [1, 5, 9])
+def test_lines_agree_with_a_search_of_all_runs(spark, least):
     rng = random.Random(5)
-    pool = ["a b", "c", "", "d e f g h", "i j k", "l m n o p q"]
-    texts = ODD + ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 12))) for _ in range(60)]
-    gone, seen_before = collections.defaultdict(set), {}
-    split = {i: t.split("\n") for i, t in enumerate(texts) if t is not None}
-    for n in (1, 2, 4, 8, 16, 32, 64):
-        seen = set()
-        for i, lines in split.items():
-            for a in range(len(lines) - n + 1):
-                block = tuple(lines[a:a + n])
-                if block in seen and sum(len(x.split()) for x in block) >= 5:
-                    gone[i].update(range(a, a + n))
-                seen.add(block)
-    for r in line_dedup.drop_repeated_lines(docs(spark, texts)).collect():
-        want = "\n".join(x for k, x in enumerate(split[r.doc_id]) if k not in gone[r.doc_id]) if r.doc_id in split else None
+    pool = ["a b", "c", "", " ", "d e f g h", "i j k", "l m n o p q"]
+    texts = ODD + ["x y\np q\nr s\nown", "other\nx y\n\np q\nr s\nend"]  # three lines of two words each
+    texts += ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 12))) for _ in range(60)]
+    gone, seen = collections.defaultdict(set), set()
+    lines = {i: t.split("\n") for i, t in enumerate(texts) if t is not None}
+    for i, of_text in lines.items():
+        full = [k for k, x in enumerate(of_text) if x.split()]
+        for a in range(len(full)):
+            for b in range(a + 1, len(full) + 1):
+                run = tuple(of_text[k] for k in full[a:b])
+                if run in seen and sum(len(x.split()) for x in run) >= least:
+                    gone[i].update(range(full[a], full[b] if b < len(full) else len(of_text)))
+                seen.add(run)
+    for r in line_dedup.drop_repeated_lines(docs(spark, texts), least_words=least).collect():
+        want = "\n".join(x for k, x in enumerate(lines[r.doc_id]) if k not in gone[r.doc_id]) if r.doc_id in lines else None
         assert r.text == want and r.removed_lines == len(gone[r.doc_id]) and r.key == "own"
 
 
