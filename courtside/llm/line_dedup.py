@@ -67,9 +67,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """
     version = F.xxhash64("text").alias("version")
     lines = docs.select("key", version, F.posexplode(_lines(F.col("text"))).alias("line", "content"))
-    lines = lines.select(*_PLACE, F.substring_index("content", "\n", 1).alias("content"))
+    lines = lines.select(*_PLACE, F.substring_index("content", "\n", 1).alias("content")).where(F.col("content").rlike(r"\S"))
     lines = lines.select(*_PLACE, F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b"),
-                         F.regexp_count("content", F.lit(r"\S+")).cast("long").alias("words")).where("words > 0")
+                         F.regexp_count("content", F.lit(r"\S+")).cast("long").alias("words"))
     blocks, length = _ranked(lines, ["a", "b"]), 1
     gone = blocks.where(F.col("later") & (F.col("words") >= least_words)).select(*_PLACE)
     if least_words > 1:
