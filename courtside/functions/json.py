@@ -152,8 +152,9 @@ def action_structs(raw: Column) -> Column:
 
 def one_value(raw: Column, kind: str) -> Column:
     """The JSON value of a text as ``kind``, null if anything stands after it."""
-    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<{kind}>")
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    # Text that closes the list early cuts off the null behind it.
+    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit(",null]")), f"array<{kind}>")
+    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
 
 def action_texts(raw: Column) -> Column:

@@ -22,6 +22,7 @@ from courtside.operators import dimensions, live, quality, serving, standings, t
 from courtside.operators.box_score import box_score as _box_score
 from courtside.operators.court_time import court_time as players_on_court
 from courtside.operators.pbp import clean_pbp
+from courtside.operators.win_probability import scored_actions, win_probability as rate_actions
 from courtside.plans import jobs
 from courtside.session import new_run_dir
 from courtside.sinks import lake as lk
@@ -72,6 +73,11 @@ def game_flow(spark: SparkSession, root: str) -> DataFrame:
     return timeline.game_flow(tables.pbp_docs(spark, root))
 
 
+def win_probability(spark: SparkSession, root: str, since: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """The home side's chance to win at every action of the games from `since` on, learned from those before."""
+    return rate_actions(lk.stage(scored_actions(tables.pbp_docs(spark, root)), new_run_dir(spark, "actions")), since)
+
+
 def court_time(spark: SparkSession, root: str) -> DataFrame:
     return players_on_court(tables.pbp_docs(spark, root))
 
@@ -257,8 +263,9 @@ def null_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def validate_gate(spark: SparkSession, root: str) -> DataFrame:
-    rows = quality.gate_report(_checked_outputs(spark, root))
+def validate_gate(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
+    """What stands in the way of writing each output. With ``enforce``, any finding stops the load with one error."""
+    rows = quality.gate_report(_checked_outputs(spark, root), enforce)
     return spark.createDataFrame(
         rows, "output string, missing array<string>, mismatched array<string>, "
               "null_columns map<string,bigint>, passed boolean")

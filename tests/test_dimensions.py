@@ -130,3 +130,17 @@ def test_null_report_counts(spark):
     out = {r["column"]: (r["nulls"], r["rows"]) for r in rows_of(
         quality.null_report(df, ["game_id", "player_id", "pts"], "gold"))}
     assert out == {"game_id": (1, 3), "player_id": (1, 3)}
+
+
+def test_the_gate_raises_once_for_all_outputs(spark):
+    schema = spark.createDataFrame([], "id long, name string").schema
+    outputs = {"good": (spark.createDataFrame([(1, "a")], schema), schema, ["id"]),
+               "nulls": (spark.createDataFrame([(None, "a"), (None, None)], schema), schema, ["id", "name"]),
+               "columns": (spark.createDataFrame([("1",)], "id string"), schema, ["id"])}
+    assert quality.gate_report(outputs) == [("good", [], [], {}, True), ("nulls", [], [], {"id": 2, "name": 1}, False),
+                                            ("columns", ["name"], ["id"], {}, False)]
+    with pytest.raises(quality.ValidationError) as err:
+        quality.gate_report(outputs, enforce=True)
+    text = str(err.value)
+    assert all(x in text for x in ("id=2, name=1", "missing columns name", "id (expected bigint, got string)"))
+    assert "good" not in text and quality.gate_report({"good": outputs["good"]}, enforce=True)[0][4]

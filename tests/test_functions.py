@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.functions.json import lenient_long
+from courtside.functions.json import TEXT_MAP, lenient_long, one_value
 from courtside.functions.text import strip_ws
 from courtside.functions.time import (
     clock_display,
@@ -82,3 +82,11 @@ def test_lenient_long(spark, text, want):
 ])
 def test_strip_ws(spark, text, want):
     assert _one(spark, strip_ws, text) == want
+
+
+def test_one_value_takes_nothing_behind_the_object(spark):
+    # Deliberately broken texts: the second and third close or extend the list that holds the value.
+    texts = ['{"a": 1}', '{"a": 1}] x', '{"a": 1}, {"b": 2}', '{"a": 1} x', '{"a": 1}}', "[1]", "null", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in rows.select("i", one_value(F.col("t"), TEXT_MAP).alias("v")).collect()}
+    assert got == {0: {"a": "1"}} | dict.fromkeys(range(1, len(texts)))
