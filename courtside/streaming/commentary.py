@@ -1,16 +1,12 @@
-"""Per-game live state: registry, scoreboard, commentary batches, narration.
+"""Live commentary per game: batches of events, and their narration.
 
-All of these run over the enriched event stream, keyed by ``game_id``:
-
-* :func:`game_registry` and :func:`scoreboard` are streaming aggregations
-  (``min_by`` / ``max_by`` on arrival order) whose full state is rewritten to
-  a table after every micro-batch;
-* :func:`commentary_batches` and :func:`narrations` use
-  ``applyInPandasWithState``: each tick, each game's new events (already
-  bounded by the source's per-trigger limit) are ordered by arrival, joined
-  into one text and drained. The narration state keeps only the last six
-  narrations and a batch counter per game, so state size is bounded by the
-  number of live games; an optional idle timeout drops finished games.
+:func:`commentary_batches` and :func:`narrations` run over the enriched event
+stream, keyed by ``game_id``, with ``applyInPandasWithState``: each tick, each
+game's new events (already bounded by the source's per-trigger limit) are
+ordered by arrival, joined into one text and drained. The narration state keeps
+only the last six narrations and a batch counter per game, so state size is
+bounded by the number of live games; an optional idle timeout drops finished
+games.
 
 Arrival order is (broker timestamp, partition, offset).
 """
@@ -54,29 +50,6 @@ def _arrival_sorted(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
 
 
-def game_registry(enriched: DataFrame) -> DataFrame:
-    """Streaming aggregate: first name seen and event count per game."""
-    order = F.struct("timestamp", "partition", "offset")
-    return (enriched.where(F.col("game_id").isNotNull() & (F.col("game_id") != ""))
-            .groupBy("game_id")
-            .agg(F.min_by("game_name", order).alias("game_name"),
-                 F.count(F.lit(1)).alias("events")))
-
-
-def scoreboard(enriched: DataFrame) -> DataFrame:
-    """Streaming aggregate: the score and period clock of each game's latest event."""
-    order = F.struct("timestamp", "partition", "offset")
-    last = F.max_by(F.struct("score_display", "period", "clock", "timestamp"), order)
-    agg = enriched.groupBy("game_id").agg(last.alias("l"))
-    return agg.select(
-        "game_id",
-        F.coalesce(F.col("l.score_display"), F.lit(EMPTY_SCORE)).alias("score"),
-        F.concat(F.lit("Q"), F.col("l.period").cast("string"), F.lit(" - "), F.col("l.clock"))
-        .alias("status"),
-        F.col("l.timestamp").alias("updated_at"),
-    )
-
-
 def _batch_state_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
     (game_id,) = key
     if state.hasTimedOut:

@@ -4,9 +4,8 @@ Every query writes through a checkpointed sink:
 
 * append outputs (enriched events, commentary batches, narrations) go to a
   Parquet file sink, which commits exactly once per micro-batch;
-* per-game state tables (registry, scoreboard) are streaming aggregations in
-  complete mode whose whole result is rewritten after each micro-batch, so a
-  replayed batch rewrites the same table.
+* per-game tables (registry, scoreboard) get the rows of the games that each
+  micro-batch changed; see :mod:`courtside.streaming.game_tables`.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.streaming import commentary
+from courtside.streaming import commentary, game_tables
 from courtside.streaming.live import LiveSource, enriched_stream, materialised_lookup, read_live
 
 
@@ -35,14 +34,6 @@ def to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> Stream
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def to_state_table(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Complete-mode aggregate rewritten in full after every micro-batch."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return (df.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-
-
 def live_enriched(spark: SparkSession, source: LiveSource, lookup: DataFrame) -> DataFrame:
     return enriched_stream(read_live(spark, source), materialised_lookup(lookup))
 
@@ -57,15 +48,13 @@ def run_enrichment(spark: SparkSession, source: LiveSource, lookup: DataFrame, o
 
 def run_state_tables(spark: SparkSession, source: LiveSource, lookup: DataFrame, out: str,
                      trigger: dict | None = None) -> list[StreamingQuery]:
-    """Registry and scoreboard state tables under ``out``."""
+    """Registry and scoreboard of the live games under ``out``."""
     trig = trigger or {"availableNow": True}
     enriched = live_enriched(spark, source, lookup)
-    return [
-        to_state_table(commentary.game_registry(enriched), os.path.join(out, "registry"),
-                       os.path.join(out, "_checkpoints", "registry"), trig),
-        to_state_table(commentary.scoreboard(enriched), os.path.join(out, "scoreboard"),
-                       os.path.join(out, "_checkpoints", "scoreboard"), trig),
-    ]
+    tables = {"registry": game_tables.REGISTRY, "scoreboard": game_tables.SCOREBOARD}
+    return [game_tables.keep_current(table, enriched, os.path.join(out, name),
+                                     os.path.join(out, "_checkpoints", name), trig)
+            for name, table in tables.items()]
 
 
 def run_commentary(spark: SparkSession, source: LiveSource, lookup: DataFrame, out: str,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtside import schemas
 from courtside.operators import live
 from courtside.streaming import commentary as cm
+from courtside.streaming import game_tables as gt
 from courtside.streaming import jobs as sj
 from courtside.streaming import live as sl
 
@@ -144,9 +145,9 @@ def test_registry_scoreboard_and_batches(spark, tmp_path):
     source = _topic(spark, tmp_path)
     out = str(tmp_path / "state")
     sj.drain(*sj.run_state_tables(spark, source, _lookup(spark), out))
-    reg = {r["game_id"]: r for r in rows_of(spark.read.parquet(os.path.join(out, "registry")))}
+    reg = {r["game_id"]: r for r in rows_of(gt.read_game_table(spark, gt.REGISTRY, os.path.join(out, "registry")))}
     assert reg["g1"]["events"] == 2 and reg["g1"]["game_name"] == "Gorvi Comets vs Visitante"
-    board = {r["game_id"]: r for r in rows_of(spark.read.parquet(os.path.join(out, "scoreboard")))}
+    board = {r["game_id"]: r for r in rows_of(gt.read_game_table(spark, gt.SCOREBOARD, os.path.join(out, "scoreboard")))}
     assert board["g1"]["status"] == "Q3 - 45"
 
     sj.drain(*sj.run_commentary(spark, source, _lookup(spark), out))
@@ -159,6 +160,30 @@ def test_registry_scoreboard_and_batches(spark, tmp_path):
         [enriched[0], enriched[5]])
 
 
+def test_game_tables_take_each_tick_once_and_write_changed_games_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gt, "WHOLE_TICKS", 3)
+    schema = ("game_id string, timestamp timestamp, partition int, offset long, game_name string, "
+              "score_display string, period int, clock string")
+
+    def events(*rows):
+        return spark.createDataFrame([(g, T0 + dt.timedelta(seconds=s), 0, s, f"{g} at {s}", score, 1, "9:00")
+                                      for g, s, score in rows], schema)
+
+    ticks = [events(("a", 5, "5-0"), ("b", 6, None)), events(("a", 2, "2-0"), ("", 3, "1-1")),
+             events(("a", 9, "9-0"), ("c", 8, "0-8")), events(("c", 7, "0-7")), events(("b", 10, "3-3"))]
+    registry, board = str(tmp_path / "registry"), str(tmp_path / "board")
+    for n, batch in enumerate(ticks):
+        for _ in range(2):  # as after a crash before the tick was committed
+            gt.add_tick(gt.REGISTRY, registry, batch, n)
+            gt.add_tick(gt.SCOREBOARD, board, batch, n)
+    assert {tuple(r) for r in gt.read_game_table(spark, gt.REGISTRY, registry).collect()} == {
+        ("a", "a at 2", 3), ("b", "b at 6", 2), ("c", "c at 7", 2)}
+    assert {tuple(r)[:2] for r in gt.read_game_table(spark, gt.SCOREBOARD, board).collect()} == {
+        ("a", "9-0"), ("b", "3-3"), ("c", "0-8"), ("", "1-1")}
+    written = [{r.game_id for r in spark.read.parquet(f"{registry}/tick={n}").collect()} for n in range(5)]
+    assert written == [{"a", "b"}, {"a"}, {"a", "c"}, {"a", "b", "c"}, {"b"}]
+
+
 def _failing_narrator(messages):
     raise RuntimeError("generator unavailable")
 
