@@ -1,10 +1,11 @@
-"""Removes passages that repeat across documents, by content-defined places.
+"""Removes passages that repeat across documents, by content-defined chunks.
 
 A gear hash rolls over the text, and the least hash of every stretch of 64
-bytes marks a place: places depend on the text around them alone, so a passage
-is marked alike wherever it stands, and none is further than 64 bytes from the
-next. The text that follows each place has a digest. Equal digests are copies,
-and comparing the text around them finds where each copy begins and ends.
+bytes makes a cut: cuts depend on the text around them alone, so a passage is
+cut alike wherever it stands, whatever was inserted before it. The text from a
+cut to a later one is a chunk, of no fixed length. Chunks of equal digest are
+copies, and comparing the text around them finds where each copy begins and
+ends.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ from pyspark.sql import Column, DataFrame, functions as F
 from courtside.llm.decontamination import cut_spans
 from courtside.llm.rows import chunks, free_name, mix64, quoted
 
-#: Every stretch of so many bytes has a marked place, as a power of two.
-MARK_BITS = 6
+#: Every stretch of so many bytes has a cut, as a power of two.
+CUT_BITS = 6
 #: Bytes that the hash covers, as a power of two.
 SPAN_BITS = 4
-#: Passages of fewer characters stay. From 80 bytes more on, every passage has a marked place with so much text behind it.
+#: A chunk ends at the first cut that is so many bytes behind its start, or with the text.
+CHUNK_BYTES = 80
+#: Passages of fewer characters stay.
 LEAST_CHARS = 120
-#: Characters compared before and after a copy; its true ends are nearer.
-REACH = 100
+#: Steps of a search for where a copy ends; its true ends are less than their sum away.
+STEPS = [64, 32, 16, 8, 4, 2, 1]
+REACH = sum(STEPS)
 STEP_BYTES = 4 << 20
 
 _GEAR = (mix64(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -43,55 +47,54 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
 
 
 def _least_around(values: np.ndarray) -> np.ndarray:
-    """Whether each value is the last least one of some stretch of 2 ** MARK_BITS values."""
+    """Whether each value is the last least one of some stretch of 2 ** CUT_BITS values."""
     n = len(values)
     # The place makes equal values differ; later ones are less.
     order = (values.astype(np.uint64) << np.uint64(32)) + np.arange(n, 0, -1, dtype=np.uint64)
     least = order
-    for step in (1 << k for k in range(MARK_BITS)):
+    for step in (1 << k for k in range(CUT_BITS)):
         least = np.minimum(least[:-step], least[step:])
     marked = np.zeros(n, bool)
     marked[n - (np.unique(least) & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
     return marked
 
 
-def mark_texts(texts: list[str | None], size: int = LEAST_CHARS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, digest, start, end) of the `size` bytes behind every marked place; start and end in characters."""
+def chunk_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, digest, start, end) of the chunk from every cut on; start and end in characters."""
     # Zeros around each text keep its neighbours out of the hash.
-    gap = bytes(1 << MARK_BITS)
+    gap = bytes(1 << CUT_BITS)
     raw = [gap + (t or "").encode("utf-8", "surrogatepass") for t in texts] + [gap]
     stop = np.cumsum([len(r) for r in raw])
     begin = np.concatenate(([0], stop[:-1])) + len(gap)
     data = np.frombuffer(b"".join(raw), np.uint8)
     opens = (data & 0xC0) != 0x80
-    # A place stands before a byte: never within a character, nor within a run of one character.
+    # A cut stands before a byte: never within a character, nor within a run of one character.
     rolled = gear_hash(data)
     usable = np.append(opens[1:], False)
     usable[1:] &= rolled[1:] != rolled[:-1]
-    marked = _least_around(np.where(usable, rolled, np.uint32(0xFFFFFFFF))) & usable
-    at = np.flatnonzero(marked) + 1
-    doc = np.searchsorted(stop, at, side="right")
-    inside = (at >= begin[doc]) & (at + size <= stop[doc])
-    at, doc = at[inside], doc[inside]
-    # Sums of letters times powers, of which the part before each place is taken off and its power divided out.
+    cuts = np.flatnonzero(_least_around(np.where(usable, rolled, np.uint32(0xFFFFFFFF))) & usable) + 1
+    doc = np.searchsorted(stop, cuts, side="right")
+    inside = (cuts >= begin[doc]) & (cuts + CHUNK_BYTES <= stop[doc])
+    start, doc = cuts[inside], doc[inside]
+    end = np.minimum(np.append(cuts, len(data))[np.searchsorted(cuts, start + CHUNK_BYTES)], stop[doc])
+    # Sums of letters times powers, of which the part before each chunk is taken off and its power divided out.
     odd = 0x9E3779B97F4A7C15
     powers = np.cumprod(np.full(len(data), odd, np.uint64), dtype=np.uint64)
     inverse = np.cumprod(np.full(len(data), pow(odd, -1, 1 << 64), np.uint64), dtype=np.uint64)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * powers, dtype=np.uint64)))
-    digest = mix64((sums[at + size] - sums[at]) * inverse[at])
+    digest = mix64((sums[end] - sums[start]) * inverse[start])
     chars = np.concatenate(([0], np.cumsum(opens)))
-    end = chars[at + size] - ((at + size < stop[doc]) & ~opens[np.minimum(at + size, len(data) - 1)])
-    return doc, digest.view(np.int64), chars[at] - chars[begin[doc]], end - chars[begin[doc]]
+    return doc, digest.view(np.int64), chars[start] - chars[begin[doc]], chars[end] - chars[begin[doc]]
 
 
-def mark_table(docs: DataFrame, size: int) -> DataFrame:
-    """(key, digest, place) of the text behind every marked place of `docs` (key, text); place holds start and end."""
+def chunk_table(docs: DataFrame) -> DataFrame:
+    """(key, digest, place) of every chunk of `docs` (key, text); place holds start and end."""
     kind = docs.schema["key"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             for part in chunks(batch, "text", STEP_BYTES):
-                doc, digest, start, end = mark_texts(part.column(1).to_pylist(), size)
+                doc, digest, start, end = chunk_texts(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(doc)), pa.array(digest), pa.array((start << 32) + end)],
                     names=["key", "digest", "place"])
@@ -99,35 +102,43 @@ def mark_table(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, f"key {kind}, digest long, place long")
 
 
-def _copied_runs(docs: DataFrame, least: int) -> DataFrame:
-    """(key, start, end, head, tail) of stretches of `docs` (key, text) that are covered by copies.
+def _copied_runs(docs: DataFrame) -> DataFrame:
+    """(key, start, end, head, tail) of stretches of `docs` (key, text) whose chunks are copies of one earlier stretch.
 
-    Each copy is `least` bytes long and stands as a whole in one earlier
-    place. head and tail (key, at) are where the first copy of a stretch
-    begins and where the last one ends, in the earlier text.
+    head and tail (key, at) are where the earlier stretch begins and ends.
     """
-    marks = mark_table(docs, least)
-    several = marks.groupBy("digest").count().where("count > 1").select("digest")
-    shared = marks.join(several, "digest").distinct().checkpoint()
+    found = chunk_table(docs)
+    # Stored first, so that Spark can split the chunks of one frequent digest over several tasks of the joins.
+    several = found.groupBy("digest").count().where("count > 1").select("digest").checkpoint()
+    shared = found.join(several, "digest").checkpoint()
     here = F.struct("key", "place")
-    firsts = shared.groupBy("digest").agg(F.min(here).alias("first"))
+    firsts = shared.groupBy("digest").agg(F.min(here).alias("first")).checkpoint()
     start, end = (lambda p: F.shiftright(p, 32).cast("int")), (lambda p: p.bitwiseAND(0xFFFFFFFF).cast("int"))
     copies = shared.join(firsts, "digest").where(~here.eqNullSafe(F.col("first"))).select(
         "key", start(F.col("place")).alias("start"), end(F.col("place")).alias("end"),
         F.struct(F.col("first.key").alias("key"), start(F.col("first.place")).alias("at")).alias("head"),
         F.struct(F.col("first.key").alias("key"), end(F.col("first.place")).alias("at")).alias("tail"))
-    found = copies.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "head", "tail"))).alias("found"))
-    # Where a copy doesn't reach the one before it, a stretch begins; likewise at the end.
-    begins = F.filter("found", lambda c, i: ~F.coalesce(F.get("found", i - 1)["end"] >= c["start"], F.lit(False)))
-    ends = F.filter("found", lambda c, i: ~F.coalesce(F.get("found", i + 1)["start"] <= c["end"], F.lit(False)))
+    found = copies.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "head", "tail"))).alias("found"))
+
+    def goes_on(one: Column, two: Column) -> Column:
+        """Whether chunk `two` reaches `one`, here and in the same earlier text."""
+        same = one["head"]["key"].eqNullSafe(two["head"]["key"])
+        apart = two["start"] - one["start"] == two["head"]["at"] - one["head"]["at"]
+        return F.coalesce((one["end"] >= two["start"]) & same & apart, F.lit(False))
+
+    begins = F.filter("found", lambda c, i: ~goes_on(F.get("found", i - 1), c))
+    ends = F.filter("found", lambda c, i: ~goes_on(c, F.get("found", i + 1)))
     runs = F.zip_with(begins, ends, lambda a, b: F.struct(a["start"], b["end"], a["head"], b["tail"]))
     return found.select("key", F.inline(runs).alias("start", "end", "head", "tail")).checkpoint()
 
 
 def _alike(a: Column, b: Column) -> Column:
     """How many characters `a` and `b` have in common from their start."""
-    same = F.filter(F.sequence(F.lit(1), F.lit(REACH)), lambda n: F.substring(a, F.lit(1), n) == F.substring(b, F.lit(1), n))
-    return F.least(F.size(same), F.char_length(a))
+    def longer(n: Column, step: Column) -> Column:
+        same = F.substring(a, F.lit(1), n + step) == F.substring(b, F.lit(1), n + step)
+        return F.when(same, n + step).otherwise(n)
+
+    return F.least(F.reduce(F.array(*map(F.lit, STEPS)), F.lit(0), longer), F.char_length(a))
 
 
 def _before(text: Column, at: Column) -> Column:
@@ -136,10 +147,22 @@ def _before(text: Column, at: Column) -> Column:
     return F.reverse(F.substring(text, first + 1, at - first))
 
 
+def _united(spans: Column) -> Column:
+    """Sorted spans, those that touch as one."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
+                          last["copy_of"].alias("copy_of"))
+        return F.when(last["end"] >= span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(span)))
+
+    return F.reduce(spans, F.slice(spans, 1, 0), add)
+
+
 def _with_passages(docs: DataFrame, text: str, key: str, least: int, name: str) -> DataFrame:
     """`docs` with the spans of repeated passages in the column `name`; null where there are none."""
     plain = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))
-    runs = _copied_runs(plain, least)
+    runs = _copied_runs(plain)
     # The text around the earlier copies, each place once.
     wanted = runs.select("head.*").union(runs.select("tail.*")).distinct().groupBy(F.col("key").alias("of")).agg(
         F.collect_list("at").alias("places"))
@@ -161,12 +184,8 @@ def _with_passages(docs: DataFrame, text: str, key: str, least: int, name: str)
         (o["s"]["start"] - _alike(o["s"]["before"], o["before"])).alias("start"),
         (o["s"]["end"] + _alike(o["s"]["after"], o["after"])).alias("end"), o["s"]["copy_of"].alias("copy_of")))
     joined = docs.join(spans, F.col(quoted(key)).eqNullSafe(F.col(of)), "left").drop(of)
-    joined = joined.withColumn(name, F.filter(grown, lambda s: s["end"] - s["start"] >= least))
-    # Passages that reach into each other share no text.
-    apart = F.transform(name, lambda s, i: F.struct(
-        F.greatest(s["start"], F.get(name, i - 1)["end"]).alias("start"), s["end"].alias("end"), s["copy_of"].alias("copy_of")))
-    apart = F.filter(apart, lambda s: s["start"] < s["end"])
-    return joined.withColumn(name, F.when(F.size(name) > 0, apart))
+    joined = joined.withColumn(name, F.sort_array(F.filter(grown, lambda s: s["end"] - s["start"] >= least)))
+    return joined.withColumn(name, F.when(F.size(name) > 0, _united(F.col(name))))
 
 
 def repeated_passages(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
@@ -175,8 +194,8 @@ def repeated_passages(docs: DataFrame, *, text: str = "text", key: str = "doc_id
 
     Returns (key, spans), a row per document with any. A span has start and
     end, in characters, and copy_of: the key where its beginning stands first.
-    Earlier means a lesser key. Any `least` bytes of a span, but for its ends,
-    are in a copy of one earlier place: phrases from several places don't add
+    Earlier means a lesser key. A span is one copy of `least` characters or
+    more, or several that touch: shorter phrases from several places don't add
     up to a passage.
     """
     rows = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))

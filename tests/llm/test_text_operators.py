@@ -202,6 +202,26 @@ def test_every_passage_of_fifty_short_words_leaves_whole(spark):
     assert [out[150 + i] for i in range(150)] == [texts[150 + i].replace(p, "\n") for i, p in enumerate(passages)]
 
 
+def test_chunks_stay_alike_behind_an_insertion():
+    text = words(3000, 42)
+    cut = {}
+    for i, t in enumerate([text, "é inserted " + text[:9000] + "more" + text[9000:]]):
+        _, digest, start, end = substrings.chunk_texts([None, t, ""])
+        assert (end - start >= substrings.CHUNK_BYTES - 1).all() and len(set(end - start)) > 20
+        assert all(t[a:b] for a, b in zip(start, end))
+        cut[i] = {d: t[a:b] for d, a, b in zip(digest, start, end)}
+    same = cut[0].keys() & cut[1].keys()
+    assert all(cut[0][d] == cut[1][d] for d in same) and len(cut[0]) - len(same) < 15
+
+
+def test_a_passage_whose_parts_stand_elsewhere_too_leaves_whole(spark):
+    passage = words(120, 8000)
+    texts = [f"{words(30, 8100)} {passage[200:300]} {words(30, 8101)}", f"{words(30, 8102)} <{passage}> {words(30, 8103)}",
+             f"{words(30, 8104)} [{passage}] {words(30, 8105)}"]
+    rows = substrings.remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*texts[:2], texts[2].replace(passage, "\n")]
+
+
 def test_phrases_from_several_documents_are_no_passage(spark):
     text = words(150, 7000)
     phrases = [text[i:i + 100] for i in range(0, len(text), 40)]
