@@ -10,12 +10,13 @@ ends.
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from courtside.llm.decontamination import cut_spans
-from courtside.llm.rows import chunks, free_name, mix64, quoted
+from courtside.llm.rows import chunks, free_name, map_text, mix64, quoted
 
 #: Every stretch of so many bytes has a cut, as a power of two.
 CUT_BITS = 6
@@ -25,9 +26,8 @@ SPAN_BITS = 4
 CHUNK_BYTES = 80
 #: Passages of fewer characters stay.
 LEAST_CHARS = 120
-#: Steps of a search for where a copy ends; its true ends are less than their sum away.
-STEPS = [64, 32, 16, 8, 4, 2, 1]
-REACH = sum(STEPS)
+#: Characters compared before and after a copy; its true ends are nearer.
+REACH = 127
 STEP_BYTES = 4 << 20
 
 _GEAR = (mix64(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -132,60 +132,66 @@ def _copied_runs(docs: DataFrame) -> DataFrame:
     return found.select("key", F.inline(runs).alias("start", "end", "head", "tail")).checkpoint()
 
 
-def _alike(a: Column, b: Column) -> Column:
-    """How many characters `a` and `b` have in common from their start."""
-    def longer(n: Column, step: Column) -> Column:
-        same = F.substring(a, F.lit(1), n + step) == F.substring(b, F.lit(1), n + step)
-        return F.when(same, n + step).otherwise(n)
-
-    return F.least(F.reduce(F.array(*map(F.lit, STEPS)), F.lit(0), longer), F.char_length(a))
+def _around(text: str, at: int) -> tuple[str, str]:
+    """Up to REACH characters before `at`, the nearest first, and after it."""
+    return text[max(at - REACH, 0):at][::-1], text[at:at + REACH]
 
 
-def _before(text: Column, at: Column) -> Column:
-    """Up to REACH characters before `at`, the nearest first."""
-    first = F.greatest(at - REACH, F.lit(0))
-    return F.reverse(F.substring(text, first + 1, at - first))
+def _passages(text: str, runs: list[dict], least: int) -> list[dict]:
+    """The spans that copied runs of `text` grow to, those that touch as one; runs have the text around their originals."""
+    grown = []
+    for r in runs:
+        start = r["start"] - len(commonprefix((_around(text, r["start"])[0], r["before"])))
+        end = r["end"] + len(commonprefix((_around(text, r["end"])[1], r["after"])))
+        if end - start >= least:
+            grown.append({"start": start, "end": end, "copy_of": r["copy_of"]})
+    spans = []
+    for s in sorted(grown, key=lambda s: (s["start"], s["end"])):
+        if spans and s["start"] <= spans[-1]["end"]:
+            spans[-1]["end"] = max(spans[-1]["end"], s["end"])
+        else:
+            spans.append(s)
+    return spans
 
 
-def _united(spans: Column) -> Column:
-    """Sorted spans, those that touch as one."""
-    def add(done: Column, span: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
-                          last["copy_of"].alias("copy_of"))
-        return F.when(last["end"] >= span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
-            F.concat(done, F.array(span)))
+def _without(text: str, spans: list[dict]) -> str:
+    """`text` with a line break in place of each span."""
+    ends = [0, *(s["end"] for s in spans)]
+    return "\n".join(text[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(text)]))
 
-    return F.reduce(spans, F.slice(spans, 1, 0), add)
 
-
-def _with_passages(docs: DataFrame, text: str, key: str, least: int, name: str) -> DataFrame:
-    """`docs` with the spans of repeated passages in the column `name`; null where there are none."""
+def _with_passages(docs: DataFrame, text: str, key: str, least: int, name: str, rest: str) -> DataFrame:
+    """`docs` with the spans of repeated passages in the column `name`, null where there are none, and the text left in `rest`."""
     plain = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))
     runs = _copied_runs(plain)
     # The text around the earlier copies, each place once.
     wanted = runs.select("head.*").union(runs.select("tail.*")).distinct().groupBy(F.col("key").alias("of")).agg(
         F.collect_list("at").alias("places"))
-    around = plain.join(wanted, F.col("key").eqNullSafe(F.col("of"))).select("of", "text", F.explode("places").alias("at"))
-    around = around.select("of", "at", _before(F.col("text"), F.col("at")).alias("before"),
-                           F.substring("text", F.col("at") + 1, F.lit(REACH)).alias("after")).dropDuplicates(["of", "at"])
-    around = around.checkpoint()
+    held = plain.join(wanted, F.col("key").eqNullSafe(F.col("of"))).select("of", F.col("text").alias("around"), "places")
+
+    def look(part: pa.RecordBatch) -> list:
+        return [[[{"at": at, "before": b, "after": a} for at in places for b, a in [_around(t or "", at)]]
+                 for t, places in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]]
+
+    sides = T.ArrayType(T.StructType().add("at", "integer").add("before", "string").add("after", "string"))
+    around = map_text(held, "around", T.StructType().add("around", sides), look)
+    around = around.select("of", F.inline("around")).dropDuplicates(["of", "at"]).checkpoint()
     for side, part in (("head", "before"), ("tail", "after")):
         near = around.select("of", "at", part)
         runs = runs.join(near, F.col(f"{side}.key").eqNullSafe(F.col("of")) & (F.col(f"{side}.at") == F.col("at"))).drop("of", "at")
     of = free_name(docs, "of_key")
-    spans = runs.groupBy(F.col("key").alias(of)).agg(F.sort_array(F.collect_list(F.struct(
+    runs = runs.groupBy(F.col("key").alias(of)).agg(F.sort_array(F.collect_list(F.struct(
         "start", "end", F.col("head.key").alias("copy_of"), "before", "after"))).alias(name))
-    body = F.col(quoted(text))
-    # The own text around each stretch is cut out once, not for each comparison.
-    beside = F.transform(name, lambda s: F.struct(
-        s.alias("s"), _before(body, s["start"]).alias("before"), F.substring(body, s["end"] + 1, F.lit(REACH)).alias("after")))
-    grown = F.transform(beside, lambda o: F.struct(
-        (o["s"]["start"] - _alike(o["s"]["before"], o["before"])).alias("start"),
-        (o["s"]["end"] + _alike(o["s"]["after"], o["after"])).alias("end"), o["s"]["copy_of"].alias("copy_of")))
-    joined = docs.join(spans, F.col(quoted(key)).eqNullSafe(F.col(of)), "left").drop(of)
-    joined = joined.withColumn(name, F.sort_array(F.filter(grown, lambda s: s["end"] - s["start"] >= least)))
-    return joined.withColumn(name, F.when(F.size(name) > 0, _united(F.col(name))))
+    joined = docs.join(runs, F.col(quoted(key)).eqNullSafe(F.col(of)), "left").drop(of)
+    at = [joined.columns.index(c) for c in (text, name)]
+
+    def cut(part: pa.RecordBatch) -> list:
+        texts, copied = (part.column(i).to_pylist() for i in at)
+        spans = [_passages(t, c, least) or None if t and c else None for t, c in zip(texts, copied)]
+        return [spans, [_without(t, s) if s else t for t, s in zip(texts, spans)]]
+
+    span = T.StructType().add("start", "integer").add("end", "integer").add("copy_of", docs.schema[key].dataType)
+    return map_text(joined, text, T.StructType().add(name, T.ArrayType(span)).add(rest, "string"), cut)
 
 
 def repeated_passages(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
@@ -199,7 +205,8 @@ def repeated_passages(docs: DataFrame, *, text: str = "text", key: str = "doc_id
     up to a passage.
     """
     rows = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))
-    return _with_passages(rows, "text", "key", least, "spans").where("spans is not null").select("key", "spans").distinct()
+    found = _with_passages(rows, "text", "key", least, "spans", "rest")
+    return found.where("spans is not null").select("key", "spans").distinct()
 
 
 def remove_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
@@ -212,7 +219,5 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
     that repeat a key are one document and lose the same spans; documents
     with a null key come first.
     """
-    name = free_name(docs, "removed_spans")
-    joined = _with_passages(docs, text, key, least, name)
-    cut = F.when(F.col(name).isNull(), F.col(quoted(text))).otherwise(cut_spans(F.col(quoted(text)), F.col(name)))
-    return joined.withColumn(text, cut)
+    name, rest = free_name(docs, "removed_spans"), free_name(docs, "remaining_text")
+    return _with_passages(docs, text, key, least, name, rest).withColumn(text, F.col(rest)).drop(rest)
