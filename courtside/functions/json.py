@@ -164,6 +164,18 @@ def action_texts(raw: Column) -> Column:
     return F.coalesce(fast, F.from_json(map_get_ci(game, "actions"), "array<string>"))
 
 
+def other_fields(raw: Column, actions: Column) -> Column:
+    """For each entry of ``actions`` (see :func:`action_structs`), the fields that
+    are no action key in any spelling: JSON texts by key, null if there are none."""
+    texts = action_texts(raw)
+    # Entries that are no object are missing in ``actions``.
+    texts = F.when(F.size(texts) == F.size(actions), texts).otherwise(F.filter(texts, lambda a: a.startswith("{")))
+    known = F.array(*[F.lit(k.lower()) for k in ACTION_KEYS])
+    others = F.transform(texts, lambda a: F.map_filter(
+        F.from_json(a, TEXT_MAP), lambda key, _: ~F.array_contains(known, F.lower(key))))
+    return F.transform(others, lambda m: F.when(F.size(m) > 0, m))
+
+
 def action_count(raw: Column) -> Column:
     """Number of entries in ``game.actions``, without building the actions.
 

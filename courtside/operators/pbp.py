@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from courtside import schemas
-from courtside.functions.json import ACTION_KEYS, action_structs, lenient_double, lenient_long
+from courtside.functions.json import ACTION_KEYS, action_structs, lenient_double, lenient_long, other_fields
 from courtside.functions.time import LEAGUE_TZ, local_wall_clock, utc_instant, utc_wall_clock
 from courtside.sources.bronze import latest_usable_fetch
 
@@ -84,6 +84,22 @@ def clean_pbp(docs: DataFrame, tz: str = LEAGUE_TZ) -> DataFrame:
     return actions_to_silver(explode_actions(latest_usable_fetch(docs)), tz)
 
 
+def open_silver(docs: DataFrame, tz: str = LEAGUE_TZ) -> DataFrame:
+    """Silver rows with ``other_fields``, what the feed sends beyond the declared
+    columns: JSON texts by key, null for actions without any."""
+    fetches = latest_usable_fetch(docs).withColumn("others", other_fields(F.col("raw_content"), F.col("actions")))
+    rows = fetches.select("game_id", "season", F.inline(F.arrays_zip("actions", "others")).alias("a", "other_fields"))
+    return actions_to_silver(rows, tz, ["other_fields"]).select(*schemas.SILVER_PBP.names, "other_fields")
+
+
+def new_fields(silver: DataFrame) -> DataFrame:
+    """The fields in ``other_fields`` of :func:`open_silver`: in how many actions and
+    games each one stands, and its least value as an example."""
+    fields = silver.select("game_id", F.explode("other_fields").alias("field", "value"))
+    return fields.groupBy("field").agg(F.count("*").alias("actions"), F.countDistinct("game_id").alias("games"),
+                                       F.min("value").alias("example"))
+
+
 def actions_to_silver(exploded: DataFrame, tz: str = LEAGUE_TZ,
                       keep: list[str] | None = None) -> DataFrame:
     return exploded.select(*(keep or []), *action_columns(tz))

@@ -21,7 +21,7 @@ from courtside.functions.text import fact_sheet
 from courtside.operators import dimensions, live, quality, serving, standings, timeline
 from courtside.operators.box_score import box_score as _box_score
 from courtside.operators.court_time import court_time as players_on_court
-from courtside.operators.pbp import clean_pbp
+from courtside.operators.pbp import clean_pbp, new_fields, open_silver
 from courtside.operators.win_probability import scored_actions, win_probability as rate_actions
 from courtside.plans import jobs
 from courtside.session import new_run_dir
@@ -49,6 +49,16 @@ def latest_day(g: DataFrame, season: str) -> dt.date | None:
     return g.where(F.col("season") == season).agg(F.max("game_date")).first()[0]
 
 
+def silver_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed actions of every game, with the fields that have no column yet."""
+    return open_silver(tables.pbp_docs(spark, root))
+
+
+def new_action_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that the feed sends and silver has no column for."""
+    return new_fields(open_silver(tables.pbp_docs(spark, root)))
+
+
 def box_score(spark: SparkSession, root: str) -> DataFrame:
     return gold(spark, root)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from courtside import schemas
 from courtside.operators.box_score import box_score
-from courtside.operators.pbp import clean_pbp
+from courtside.operators.pbp import clean_pbp, new_fields, open_silver
 
 from frame_rows import rows_of
 
@@ -130,3 +130,23 @@ def test_key_case_and_text_numbers(spark):
     assert (silver[1]["year"], silver[1]["month"], silver[1]["day"]) == (2024, 2, 1)
     box = {r["player_id"]: r for r in rows_of(box_score(docs))}
     assert box[5]["pts"] == 2 and box[6]["pts"] == 1 and box[5]["tov"] == 2
+
+
+def test_fields_without_a_column_stay_with_their_action(spark):
+    # Made up for the test: fields that the feed doesn't send yet, and an entry that is no action.
+    acts = [{"actionNumber": 1, "PersonID": 5, "shotSpeed": 7.5, "Tags": ["a", "b"]}, {"actionNumber": 2},
+            {"actionNumber": 3, "shotSpeed": None}]
+    docs = spark.createDataFrame(
+        [("g", "s", json.dumps({"game": {"actions": acts}}), "2024-01-01 00:00:00"),
+         ("h", "s", json.dumps({"game": {"actions": ["no action", *acts[1:], {"actionNumber": 4, "shotSpeed": 9}]}}),
+          "2024-01-01 00:00:00"), ("i", "s", None, None)],
+        "game_id string, season string, raw_content string, ingested_at string",
+    ).withColumn("ingested_at", F.col("ingested_at").cast("timestamp_ntz"))
+    silver = open_silver(docs)
+    rows = {(r["game_id"], r["actionnumber"]): r for r in rows_of(silver)}
+    assert {k: r["other_fields"] for k, r in rows.items()} == {
+        ("g", 1): {"shotSpeed": "7.5", "Tags": '["a","b"]'}, ("g", 2): None, ("g", 3): {"shotSpeed": None},
+        ("h", 2): None, ("h", 3): {"shotSpeed": None}, ("h", 4): {"shotSpeed": "9"}}
+    assert rows["g", 1]["personid"] == 5
+    assert {tuple(r) for r in new_fields(silver).collect()} == {("shotSpeed", 4, 2, "7.5"), ("Tags", 1, 1, '["a","b"]')}
+    assert rows_of(silver.drop("other_fields")) == rows_of(clean_pbp(docs))
