@@ -119,6 +119,20 @@ def test_only_similar_texts_share_a_class(spark):
     assert [classes[80 + i] for i in range(80)] == [80 + i if i < 40 else i for i in range(80)]
 
 
+def test_copies_of_one_text_share_a_class_however_many_they_are(spark):
+    # Made-up copies: each shares 0.82 of its shingles with the first text, and about 0.68 with another copy.
+    first = words(400, 2, 10 ** 6).split()
+    texts = []
+    for i in range(400):
+        copy, at = first[:], random.Random(i).randrange(40)
+        for j in range(8):
+            copy[at + 45 * j] = f"changed{i}"
+        texts.append(" ".join(copy))
+    texts[200] = " ".join(first)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs(spark, texts)).collect()}
+    assert set(classes.values()) == {0}
+
+
 def test_near_copies_meet_among_documents_with_one_boilerplate(spark):
     # Any two share 0.7 of their shingles; near copies share 0.82.
     shared, texts = words(330, 1, 10 ** 6), []
