@@ -29,6 +29,8 @@ from courtside import schemas
 # Statuses retried with backoff, and the attempts made in all.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 DEFAULT_ATTEMPTS = 4
+# Characters of fetched documents that a task holds before it hands them on.
+HELD_CHARS = 4 << 20
 # Play-by-play document location, filled with the game id.
 PBP_URL = "https://cdn.nba.com/static/json/liveData/playbyplay/playbyplay_{game_id}.json"
 
@@ -98,14 +100,21 @@ def fetch_game_documents(games: DataFrame, transport: Transport, partitions: int
     cols = ["game_id"] + (["season"] if "season" in games.columns else [])
     todo = games.select(*cols).dropDuplicates(["game_id"]).repartition(n, "game_id")
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["game_id", "season", "raw_content", "ingested_at"])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out, held = [], 0
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 status, body = fetch_one(transport, row.game_id, attempts, backoff_s)
                 if status == 200 and body is not None:
                     out.append((row.game_id, getattr(row, "season", None), body,
                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            yield pd.DataFrame(out, columns=["game_id", "season", "raw_content", "ingested_at"])
+                    held += len(body)
+                if held >= HELD_CHARS:
+                    yield frame(out)
+                    out, held = [], 0
+        yield frame(out)
 
     return todo.mapInPandas(run, schemas.PBP_DOCS)

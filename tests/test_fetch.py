@@ -60,3 +60,17 @@ def test_fetch_game_documents_keeps_successes(spark, tmp_path):
     assert sorted(r["game_id"] for r in out) == ["g1", "g2"]
     assert all(r["season"] == "2024-25" and r["ingested_at"] is not None for r in out)
     assert (tmp_path / "g4.calls").read_text() == "4"
+
+
+def test_fetched_documents_are_handed_on_before_they_fill_the_memory(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def transport(game_id):
+        """Made up for the test: a document of 1 MB, and a file for each call."""
+        open(f"{folder}/{game_id}.call", "w").close()
+        return 200, game_id * (1 << 18)
+
+    games = spark.range(60).selectExpr("lpad(string(id), 4, '0') AS game_id")
+    fetched = fetch.fetch_game_documents(games, transport, partitions=1)
+    assert len(fetched.limit(1).select("game_id").collect()) == 1
+    assert 0 < len(list(tmp_path.glob("*.call"))) < 60
