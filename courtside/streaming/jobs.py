@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,24 @@ def to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> Stream
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
+@contextmanager
+def a_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Queries that start in here keep their state in one store per core, or in
+    fewer if the session has fewer shuffle partitions.
+
+    Each micro-batch opens and commits every store, also those without new
+    events: with the usual 200 that takes longer than the events. The number
+    stays with the checkpoint; a restart takes it from there.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def live_enriched(spark: SparkSession, source: LiveSource, lookup: DataFrame) -> DataFrame:
     return enriched_stream(read_live(spark, source), materialised_lookup(lookup))
 
@@ -63,12 +83,13 @@ def run_commentary(spark: SparkSession, source: LiveSource, lookup: DataFrame, o
     """Commentary batches and narrations under ``out``."""
     trig = trigger or {"availableNow": True}
     enriched = live_enriched(spark, source, lookup)
-    return [
-        to_files(commentary.commentary_batches(enriched), os.path.join(out, "batches"),
-                 os.path.join(out, "_checkpoints", "batches"), trig),
-        to_files(commentary.narrations(enriched, narrator), os.path.join(out, "narrations"),
-                 os.path.join(out, "_checkpoints", "narrations"), trig),
-    ]
+    with a_store_per_core(spark):
+        return [
+            to_files(commentary.commentary_batches(enriched), os.path.join(out, "batches"),
+                     os.path.join(out, "_checkpoints", "batches"), trig),
+            to_files(commentary.narrations(enriched, narrator), os.path.join(out, "narrations"),
+                     os.path.join(out, "_checkpoints", "narrations"), trig),
+        ]
 
 
 def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 600) -> int:

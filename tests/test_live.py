@@ -160,6 +160,20 @@ def test_registry_scoreboard_and_batches(spark, tmp_path):
         [enriched[0], enriched[5]])
 
 
+def test_commentary_keeps_no_more_stores_than_cores(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    before, cores, out = spark.conf.get(setting), spark.sparkContext.defaultParallelism, str(tmp_path / "talk")
+    spark.conf.set(setting, 3 * cores)
+    try:
+        sj.drain(*sj.run_commentary(spark, _topic(spark, tmp_path), _lookup(spark), out))
+        assert spark.conf.get(setting) == str(3 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    for name in ("batches", "narrations"):
+        stores = os.listdir(os.path.join(out, "_checkpoints", name, "state", "0"))
+        assert len([s for s in stores if s.isdigit()]) == cores
+
+
 def test_game_tables_take_each_tick_once_and_write_changed_games_only(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(gt, "WHOLE_TICKS", 3)
     schema = ("game_id string, timestamp timestamp, partition int, offset long, game_name string, "
