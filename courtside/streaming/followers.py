@@ -105,7 +105,7 @@ def record_latency(enriched: DataFrame, path: str, checkpoint: str, trigger: dic
     def write(batch: DataFrame, batch_id: int) -> None:
         latency(batch).where("events > 0").write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
-    return (enriched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (enriched.select("timestamp").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 

@@ -25,9 +25,11 @@ WHOLE_TICKS = 100
 
 
 class GameTable(NamedTuple):
-    """SQL expressions: which events count, the row that one event makes, how a
-    game's rows merge into one, and the columns that readers see."""
+    """The columns of events that the table needs, and SQL expressions: which
+    events count, the row that one event makes, how a game's rows merge into
+    one, and the columns that readers see."""
 
+    needs: list[str]
     counted: str
     event: list[str]
     merged: list[str]
@@ -36,6 +38,7 @@ class GameTable(NamedTuple):
 
 #: First name seen and number of events of each game.
 REGISTRY = GameTable(
+    needs=["game_id", "timestamp", "partition", "offset", "game_name"],
     counted="game_id != ''",
     event=["game_id", "struct(timestamp, partition, offset, game_name) AS first", "1L AS events"],
     merged=["min(first) AS first", "sum(events) AS events"],
@@ -43,6 +46,7 @@ REGISTRY = GameTable(
 
 #: Score and period clock of each game's latest event.
 SCOREBOARD = GameTable(
+    needs=["game_id", "timestamp", "partition", "offset", "score_display", "period", "clock"],
     counted="true",
     event=["game_id", "struct(timestamp, partition, offset, score_display, period, clock) AS last"],
     merged=["max(last) AS last"],
@@ -72,8 +76,11 @@ def add_tick(table: GameTable, path: str, events: DataFrame, tick: int) -> None:
 
 
 def keep_current(table: GameTable, events: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Start the stream that merges ``events`` into the table at ``path``."""
-    return (events.writeStream.foreachBatch(lambda batch, tick: add_tick(table, path, batch, tick))
+    """Start the stream that merges ``events`` into the table at ``path``.
+
+    Spark works out every column of what a stream hands to a function, so the
+    others, such as the fact sheets, are left out ahead of it."""
+    return (events.select(table.needs).writeStream.foreachBatch(lambda batch, tick: add_tick(table, path, batch, tick))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtside import schemas
 from courtside.operators import live
 from courtside.streaming import commentary as cm
+from courtside.streaming import followers
 from courtside.streaming import game_tables as gt
 from courtside.streaming import jobs as sj
 from courtside.streaming import live as sl
@@ -174,6 +175,18 @@ def test_commentary_keeps_no_more_stores_than_cores(spark, tmp_path):
         assert len([s for s in stores if s.isdigit()]) == cores
 
 
+def test_game_tables_and_latency_work_out_no_column_they_do_not_need(spark, tmp_path):
+    events = sj.live_enriched(spark, _topic(spark, tmp_path), _lookup(spark)).withColumn(
+        "ai_input", F.raise_error(F.lit("not needed")))
+    for name, table in {"registry": gt.REGISTRY, "board": gt.SCOREBOARD}.items():
+        path = str(tmp_path / name)
+        sj.drain(gt.keep_current(table, events, path, f"{path}-checkpoint", {"availableNow": True}))
+        assert gt.read_game_table(spark, table, path).count() == 3
+    path = str(tmp_path / "latency")
+    sj.drain(followers.record_latency(events, path, f"{path}-checkpoint", {"availableNow": True}))
+    assert spark.read.parquet(path).agg(F.sum("events")).first()[0] == 4
+
+
 def test_game_tables_take_each_tick_once_and_write_changed_games_only(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(gt, "WHOLE_TICKS", 3)
     schema = ("game_id string, timestamp timestamp, partition int, offset long, game_name string, "
