@@ -150,13 +150,22 @@ def action_structs(raw: Column) -> Column:
         F.coalesce(F.transform(pairs, by_name), F.transform(single, by_name)))
 
 
-def one_value(raw: Column, kind: str) -> Column:
-    """The JSON value of a text as ``kind``, null if anything stands after it."""
+def listed(raw: Column, kind: str) -> Column:
+    """A JSON text parsed as the first entry of a list, for :func:`only_value`."""
     # Text that closes the list early cuts off the null behind it.
-    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit(",null]")), f"array<{kind}>")
+    return F.from_json(F.concat(F.lit("["), raw, F.lit(",null]")), f"array<{kind}>")
+
+
+def only_value(parsed: Column) -> Column:
+    """The value of a text that :func:`listed` parsed, null if anything stood after it."""
     return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
 
+def one_value(raw: Column, kind: str) -> Column:
+    """The JSON value of a text as ``kind``, null if anything stands after it."""
+    return only_value(listed(raw, kind))
+
+
 def action_texts(raw: Column) -> Column:
     """JSON text of each entry of ``game.actions``, whatever the entry is."""
     fast = one_value(raw, "struct<game:struct<actions:array<string>>>").getField("game").getField("actions")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.json import TEXT_MAP, one_value
+from courtside.functions.json import TEXT_MAP, listed, only_value
 from courtside.functions.text import fact_sheet, strip_ws, truthy
 from courtside.functions.time import clock_display, utc_instant
 
@@ -35,11 +35,11 @@ ENRICHED_COLUMNS = ["game_id", "game_name", "score_display", "clock", "period",
 def decode_live(raw: DataFrame) -> DataFrame:
     """Key as UTF-8 text and the value as a ``map<string,string>`` (null when
     the value is not a JSON object); position and broker time are kept."""
-    return raw.select(
-        "topic", "partition", "offset", "timestamp",
-        F.col("key").cast("string").alias("key_text"),
-        one_value(F.col("value").cast("string"), TEXT_MAP).alias("action"),
-    )
+    place = ["topic", "partition", "offset", "timestamp"]
+    # Filters on a plain column would parse the text again, for each time they name it.
+    parsed = F.explode(F.array(listed(F.col("value").cast("string"), TEXT_MAP)))
+    return raw.select(*place, F.col("key").cast("string").alias("key_text"), parsed.alias("parsed")).select(
+        *place, "key_text", only_value(F.col("parsed")).alias("action"))
 
 
 def team_lookup(boxscore_docs: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def team_lookup(boxscore_docs: DataFrame) -> DataFrame:
     )
 
 
-def _get(name: str) -> Column:
-    return F.col("action").getItem(name)
+def _get(name: str | Column) -> Column:
+    return F.col("action")[name]
 
 
 def _has(name: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.functions.json import ACTION_STRUCT, TEXT_MAP, lenient_long, number_text, one_value
+from courtside.functions.json import ACTION_STRUCT, TEXT_MAP, lenient_long, listed, number_text, only_value
 from courtside.functions.text import first_given
 from courtside.operators import live
 from courtside.operators.box_score import box_score_from_silver
@@ -47,8 +47,12 @@ def live_actions(raw: DataFrame) -> DataFrame:
     Messages without a game or without a whole action number are left out.
     """
     text = F.col("value").cast("string")
+    # As in decode_live, so that filters don't parse the text again.
+    parsed = F.explode(F.array(F.struct(listed(text, TEXT_MAP).alias("ids"), listed(text, ACTION_STRUCT).alias("a"))))
     found = raw.select("timestamp", "partition", "offset", F.col("key").cast("string").alias("key"),
-                       one_value(text, TEXT_MAP).alias("ids"), one_value(text, ACTION_STRUCT).alias("a"))
+                       parsed.alias("parsed")).select(
+        "timestamp", "partition", "offset", "key", only_value(F.col("parsed.ids")).alias("ids"),
+        only_value(F.col("parsed.a")).alias("a"))
     game = first_given(F.col("ids")["gameId"], F.col("ids")["game_id"], F.col("key"))
     whole = number_text(F.col("ids")["actionNumber"]).try_cast("bigint")
     kept = found.where(F.col("ids").isNotNull() & game.isNotNull() & whole.isNotNull())

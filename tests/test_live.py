@@ -265,3 +265,9 @@ def test_games_are_named_once_their_boxscore_lands(spark, tmp_path):
     found = {r.offset: (r.game_name, r.named) for r in spark.read.parquet(out).collect()}
     named, unnamed = ("Gorvi Comets vs Owls", True), ("Equipo Local vs Equipo Visitante", False)
     assert found == {1: named, 2: unnamed, 3: named, 4: unnamed}
+
+
+def test_each_message_is_parsed_once(spark):
+    described = live.keep_described(live.decode_live(_raw(spark)))
+    plan = described._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
