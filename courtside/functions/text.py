@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def truthy(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def lower(c: Column) -> Column:
+    """``c`` in lower case. Spark's own function first works out Unicode's case tables, which
+    takes 3 to 19 seconds in a new executor; here only texts beyond ASCII need them."""
+    plain = F.translate(c, ascii_uppercase, ascii_lowercase)
+    return F.when(c.rlike(r"[^\x00-\x7F]"), F.lower(c)).otherwise(plain)
+
+
 def first_given(*cols: Column) -> Column:
     return F.coalesce(*[F.when(truthy(c), c) for c in cols])
 
@@ -45,8 +54,8 @@ ACTION_LINE, PLAYER_LINE = "Jugada: ", "Jugador: "
 def fact_sheet(get) -> Column:
     """Spanish facts about one action, a line each, for a text generator.
 
-    ``get(name)`` returns the action's JSON text for ``name`` (null when
-    absent or JSON null). The first lines tell when it happened, the score,
+    ``get(name)`` returns the action's JSON text for ``name``, a text or a
+    column (null when absent or JSON null). The first lines tell when it happened, the score,
     the kind of action and the player with the team; :data:`FACTS` names what
     follows. Facts that the action doesn't carry are left out, and so are
     zero distances.
@@ -57,20 +66,25 @@ def fact_sheet(get) -> Column:
     def given(name: str) -> Column:
         return F.when(truthy(get(name)), get(name))
 
-    kind = F.lower(F.coalesce(get("actionType"), F.lit("")))
+    kind = lower(F.coalesce(get("actionType"), F.lit("")))
     home = F.coalesce(first_given(get("scoreHome"), get("homeScore")), F.lit("0"))
     away = F.coalesce(first_given(get("scoreAway"), get("awayScore")), F.lit("0"))
-    outcome = F.when(F.upper(given("shotResult")) == "MADE", " (dentro)").when(given("shotResult").isNotNull(), " (fuera)")
+    outcome = F.when(lower(given("shotResult")) == "made", " (dentro)").when(given("shotResult").isNotNull(), " (fuera)")
     lines = [
         line("Periodo ", F.coalesce(given("period"), F.lit("1")), F.coalesce(F.concat(F.lit(", quedan "), given("clock")), F.lit(""))),
         line("Local ", home, F.lit(", visitante "), away),
-        line(ACTION_LINE, F.concat_ws(", ", kind, F.lower(given("subType"))), F.coalesce(outcome, F.lit(""))),
+        line(ACTION_LINE, F.concat_ws(", ", kind, lower(given("subType"))), F.coalesce(outcome, F.lit(""))),
         line(PLAYER_LINE, given("playerName"), F.coalesce(F.concat(F.lit(", "), given("teamTricode")), F.lit(""))),
     ]
+    # Each kind's facts as data, not an expression for each fact: Java leaves very long code uncompiled, which is slow.
+    told = F
     for kinds, facts in FACTS.items():
-        for label, name in facts.items():
-            value = given(name)
-            if name == "shotDistance":
-                value = F.when(F.coalesce(value.try_cast("double") != 0, F.lit(True)), value)
-            lines.append(F.when(kind.isin(*kinds), line(f"{label}: ", value)))
-    return F.concat_ws("\n", *lines)
+        told = told.when(kind.isin(*kinds), F.array(*[
+            F.struct(F.lit(f"{label}: ").alias("label"), F.lit(name).alias("name")) for label, name in facts.items()]))
+
+    def fact(one: Column) -> Column:
+        value = get(one["name"])
+        no_distance = (one["name"] == "shotDistance") & F.coalesce(value.try_cast("double") == 0, F.lit(False))
+        return F.when(truthy(value) & ~no_distance, F.concat(one["label"], value))
+
+    return F.concat_ws("\n", *lines, F.transform(told, fact))

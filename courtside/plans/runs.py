@@ -193,7 +193,7 @@ def live_fact_sheets(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select(
         "topic", "partition", "offset", "game_id",
         F.lower(F.col("action").getItem("actionType")).alias("action_type"),
-        fact_sheet(lambda n: F.col("action").getItem(n)).alias("fact_sheet"),
+        fact_sheet(lambda n: F.col("action")[n]).alias("fact_sheet"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.functions.json import TEXT_MAP, lenient_long, one_value
-from courtside.functions.text import strip_ws
+from courtside.functions.text import lower, strip_ws
 from courtside.functions.time import (
     clock_display,
     clock_seconds,
@@ -90,3 +90,10 @@ def test_one_value_takes_nothing_behind_the_object(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in rows.select("i", one_value(F.col("t"), TEXT_MAP).alias("v")).collect()}
     assert got == {0: {"a": "1"}} | dict.fromkeys(range(1, len(texts)))
+
+
+def test_lower_case_of_any_text(spark):
+    texts = ["2PT", "Made", "ÉQUIPE Local", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = dict(rows.select("i", lower(F.col("t"))).collect())
+    assert got == {i: t if t is None else t.lower() for i, t in enumerate(texts)}
